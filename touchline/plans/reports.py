@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.operators import correlation as corr
 from touchline.operators import features as feat
 from touchline.operators import fixtures as fx
+from touchline.operators import preprocess as pp
 from touchline.operators import seasons as ss
 from touchline.operators import team_games as tg
+from touchline.session import checkpoint_root
 from touchline.sources.tables import (FeedTables, current_matches as build_current,
                                       season_file_catalog as build_catalog, with_week_block)
 
@@ -195,3 +198,64 @@ def alignment_differences(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return feat.dataset_summary(match_features(spark, base_dir))
+
+
+# --- Preprocessing and correlation -------------------------------------------------------
+
+def _features_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The match features, checkpointed once so every fit reads stored rows."""
+    checkpoint_root(spark)
+    return match_features(spark, base_dir).checkpoint(eager=True)
+
+
+def zscore_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pp.zscore_features(_features_table(spark, base_dir))
+
+
+def minmax_htgd(spark: SparkSession, base_dir: str) -> DataFrame:
+    feats = _features_table(spark, base_dir)
+    return pp.minmax_column(feats, "HTGD", "HTGD_scaled").select(
+        "league_id", "season", "row_no", "HTGD_scaled")
+
+
+def one_hot_form(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pp.one_hot_form(_features_table(spark, base_dir))
+
+
+def design_table(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
+    """The design matrix (checkpointed) and its feature names in order."""
+    design, names = pp.design_matrix(_features_table(spark, base_dir))
+    return design.checkpoint(eager=True), names
+
+
+def design_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return design_table(spark, base_dir)[0]
+
+
+def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pp.stratified_split(design_matrix(spark, base_dir))
+
+
+def _correlations(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
+    design, names = design_table(spark, base_dir)
+    columns = names + ["label"]
+    return corr.correlation_matrix(design, columns).checkpoint(eager=True), columns
+
+
+def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _correlations(spark, base_dir)[0]
+
+
+def top_correlated(spark: SparkSession, base_dir: str) -> DataFrame:
+    matrix, columns = _correlations(spark, base_dir)
+    return corr.top_correlated(matrix, columns)
+
+
+def top_correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    matrix, columns = _correlations(spark, base_dir)
+    return corr.top_correlation_matrix(matrix, corr.top_correlated(matrix, columns))
+
+
+def collinear_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    matrix, columns = _correlations(spark, base_dir)
+    return corr.collinear_features(matrix, columns)
