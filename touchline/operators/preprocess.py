@@ -130,7 +130,8 @@ def test_quotas(class_counts: dict[int, int], test_share: float) -> dict[int, in
 
 
 def stratified_split(design: DataFrame, seed: int = 2, test_share: float = 0.3,
-                     label: str = "label", prefix_len: int = 3) -> DataFrame:
+                     label: str = "label", prefix_len: int = 3,
+                     keep: list[str] | None = None) -> DataFrame:
     """Exact-size, class-preserving, partitioning-independent train/test split.
 
     Within a class, rows are ordered by the md5 of their key and the first
@@ -139,7 +140,8 @@ def stratified_split(design: DataFrame, seed: int = 2, test_share: float = 0.3,
     small table of bucket counts gives every class its boundary bucket, and
     only the rows of that one bucket are ranked in a window.
     """
-    hashed = design.select(*KEY, label, split_hash(seed).alias("_h")).withColumn(
+    carried = [c for c in (keep or []) if c not in (*KEY, label)]
+    hashed = design.select(*KEY, label, *carried, split_hash(seed).alias("_h")).withColumn(
         "_b", F.substring("_h", 1, prefix_len))
     buckets = hashed.groupBy(label, "_b").count().collect()
     counts: dict[int, int] = {}
@@ -157,7 +159,7 @@ def stratified_split(design: DataFrame, seed: int = 2, test_share: float = 0.3,
                 break
             need -= k
     if not boundary:
-        return hashed.select(*KEY, label, F.lit("train").alias("split"))
+        return hashed.select(*KEY, label, *carried, F.lit("train").alias("split"))
     below = F.lit(False)
     at = F.lit(False)
     for c, (b, _) in boundary.items():
@@ -167,9 +169,9 @@ def stratified_split(design: DataFrame, seed: int = 2, test_share: float = 0.3,
     for c, (_, need) in boundary.items():
         need_col = F.when(F.col(label) == c, F.lit(need)).otherwise(need_col)
     settled = hashed.where(~at).select(
-        *KEY, label, F.when(below, "test").otherwise("train").alias("split"))
+        *KEY, label, *carried, F.when(below, "test").otherwise("train").alias("split"))
     order = Window.partitionBy(label).orderBy("_h", *KEY)
     edge = (hashed.where(at).withColumn("_r", F.row_number().over(order))
-            .select(*KEY, label, F.when(F.col("_r") <= need_col, "test").otherwise("train")
-                    .alias("split")))
+            .select(*KEY, label, *carried,
+                    F.when(F.col("_r") <= need_col, "test").otherwise("train").alias("split")))
     return settled.unionByName(edge)

@@ -10,10 +10,14 @@ a few summary rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from touchline.operators import classify as cf
+from touchline.operators import clustering as cl
 from touchline.operators import correlation as corr
 from touchline.operators import features as feat
 from touchline.operators import fixtures as fx
+from touchline.operators import neighbors as nb
 from touchline.operators import preprocess as pp
 from touchline.operators import seasons as ss
 from touchline.operators import team_games as tg
@@ -259,3 +263,206 @@ def top_correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 def collinear_features(spark: SparkSession, base_dir: str) -> DataFrame:
     matrix, columns = _correlations(spark, base_dir)
     return corr.collinear_features(matrix, columns)
+
+
+# --- Team clustering --------------------------------------------------------------------
+
+def _team_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    totals = fx.team_totals(fx.team_fixtures(_current(spark, base_dir)))
+    checkpoint_root(spark)
+    return cl.team_feature_vectors(totals).checkpoint(eager=True)
+
+
+def team_feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _team_vectors(spark, base_dir)
+
+
+def minmax_team_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cl.scale_vectors(_team_vectors(spark, base_dir), "minmax")
+
+
+def l1_team_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cl.scale_vectors(_team_vectors(spark, base_dir), "l1")
+
+
+def unit_std_team_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cl.scale_vectors(_team_vectors(spark, base_dir), "unit_std")
+
+
+def cluster_teams(spark: SparkSession, base_dir: str, scaling: str = "minmax", k: int = 3,
+                  seed: int = 1) -> tuple[DataFrame, float | None]:
+    """The whole clustering job: totals, scaling, k-means; with its silhouette."""
+    scaled = cl.scale_vectors(_team_vectors(spark, base_dir), scaling)
+    assigned = cl.kmeans_teams(scaled, k=k, seed=seed).checkpoint(eager=True)
+    return assigned, cl.silhouette(assigned)
+
+
+def cluster_teams_minmax(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cluster_teams(spark, base_dir, "minmax")[0]
+
+
+def cluster_teams_l1(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cluster_teams(spark, base_dir, "l1")[0]
+
+
+def kmeans_centers(spark: SparkSession, base_dir: str) -> DataFrame:
+    assigned, _ = cluster_teams(spark, base_dir, "l1")
+    return cl.cluster_centers(assigned)
+
+
+def kmeans_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silhouette of the k = 3 team clustering under both scalings."""
+    rows = []
+    for scaling in ("minmax", "l1"):
+        assigned, score = cluster_teams(spark, base_dir, scaling)
+        found = assigned.select("prediction").distinct().count()
+        rows.append((scaling, 3, found, score))
+    return spark.createDataFrame(rows, "scaling string, k int, n_clusters int, silhouette double")
+
+
+def kmeans_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silhouette and within-cluster squared error for k = 2..8 (min-max vectors)."""
+    scaled = cl.scale_vectors(_team_vectors(spark, base_dir), "minmax").checkpoint(eager=True)
+    rows = cl.k_sweep(scaled, range(2, 9))
+    return spark.createDataFrame(rows, "k int, n_clusters int, silhouette double, wssse double")
+
+
+def silhouette_by_tier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silhouette of the min-max team vectors grouped by their league tier."""
+    t = _tables(spark, base_dir)
+    current = build_current(t.match_results, t.season_files)
+    tiers = cl.team_tiers(current, t.leagues)
+    scaled = cl.scale_vectors(_team_vectors(spark, base_dir), "minmax")
+    grouped = scaled.join(tiers, "team").checkpoint(eager=True)
+    n_groups = grouped.select("tier").distinct().count()
+    score = cl.silhouette(grouped, prediction="tier")
+    return spark.createDataFrame([(score, n_groups)], "silhouette double, n_groups bigint")
+
+
+def cluster_teams_per_league(spark: SparkSession, base_dir: str) -> DataFrame:
+    fixtures = fx.team_fixtures(_current(spark, base_dir))
+    totals = fx.team_totals(fixtures, group=("league_id", "team"))
+    vectors = cl.team_feature_vectors(totals, keys=("league_id", "team"))
+    scaled = cl.scale_vectors(vectors, "l1", keys=("league_id", "team"))
+    return cl.per_group_kmeans(scaled, "league_id", k=3, seed=1)
+
+
+# --- Home-win classifiers ---------------------------------------------------------------
+
+def model_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
+    """Design rows with their split (checkpointed) and the feature names."""
+    design, names = design_table(spark, base_dir)
+    split = pp.stratified_split(design, keep=names)
+    return split.checkpoint(eager=True), names
+
+
+def _form_groups(names: list[str]) -> tuple[list[str], list[list[str]]]:
+    groups = [c for c in feat.FORM_COLUMNS if any(n.startswith(f"{c}_") for n in names)]
+    vocab = [[n[len(g) + 1:] for n in names if n.startswith(f"{g}_")] for g in groups]
+    return groups, vocab
+
+
+def _with_form_strings(df: DataFrame, groups: list[str], vocab: list[list[str]]) -> DataFrame:
+    for g, values in zip(groups, vocab):
+        df = df.withColumn(g, F.coalesce(*[F.when(F.col(f"{g}_{v}") == 1, F.lit(v))
+                                           for v in values]))
+    return df
+
+
+def logistic_weights(spark: SparkSession, base_dir: str) -> tuple[list[tuple[str, float]], DataFrame, list[str]]:
+    rows, names = model_inputs(spark, base_dir)
+    weights = cf.fit_logistic(rows.where(F.col("split") == "train"), names)
+    return weights, rows, names
+
+
+def logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    weights, _, _ = logistic_weights(spark, base_dir)
+    return spark.createDataFrame(weights, "feature string, weight double")
+
+
+def _logistic_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    weights, rows, _ = logistic_weights(spark, base_dir)
+    return cf.binary_scores(cf.predict_logistic(rows, weights), ["split"])
+
+
+def classification_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _logistic_scores(spark, base_dir)
+
+
+def _radius_predictions(rows: DataFrame, names: list[str], radius: float = 2.3) -> DataFrame:
+    groups, vocab = _form_groups(names)
+    complete = _with_form_strings(cf.complete_rows(rows, names), groups, vocab)
+    train = complete.where(F.col("split") == "train")
+    return nb.radius_vote(complete, train, feat.NUMERIC_COLUMNS, groups, vocab,
+                          ("HTGD", "ATGD"), radius)
+
+
+def radius_neighbors(spark: SparkSession, base_dir: str) -> DataFrame:
+    rows, names = model_inputs(spark, base_dir)
+    return _radius_predictions(rows, names).select(
+        "league_id", "season", "row_no", "split", "n_neighbours", "prediction")
+
+
+def _knn_predictions(rows: DataFrame, names: list[str], k: int = 3) -> DataFrame:
+    groups, vocab = _form_groups(names)
+    complete = _with_form_strings(cf.complete_rows(rows, names), groups, vocab)
+    train = complete.where(F.col("split") == "train")
+    key = ["league_id", "season", "row_no"]
+    near = nb.k_nearest(complete, train, feat.NUMERIC_COLUMNS, groups, vocab, ("HTGD", "ATGD"),
+                        key, k=k)
+    votes = near.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"),
+                                   F.sum("neighbour_label").alias("_pos"))
+    pred = F.when(2 * F.col("_pos") > F.col("_n"), 1).otherwise(0).cast("int")
+    return complete.select(*key, "split", "label").join(votes, key, "left").withColumn(
+        "prediction", F.when(F.col("_n") > 0, pred)).drop("_n", "_pos")
+
+
+def knn(spark: SparkSession, base_dir: str) -> DataFrame:
+    rows, names = model_inputs(spark, base_dir)
+    return _knn_predictions(rows, names).select("league_id", "season", "row_no", "split",
+                                                "prediction")
+
+
+def _boosted_predictions(rows: DataFrame, names: list[str]) -> DataFrame:
+    model = cf.fit_boosted_trees(rows.where(F.col("split") == "train"), names)
+    return cf.predict_boosted_trees(model, rows, names)
+
+
+def boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
+    rows, names = model_inputs(spark, base_dir)
+    return _boosted_predictions(rows, names).select(
+        "league_id", "season", "row_no", "split", "label", "prediction", "probability")
+
+
+def compare_classifiers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit logistic regression, radius neighbours and boosted trees on one split;
+    F1 of the home-win class and accuracy of each on train and test rows.
+
+    Every design row counts; a row a model cannot score (a missing input)
+    counts as a wrong answer.
+    """
+    weights, rows, names = logistic_weights(spark, base_dir)
+    key = ["league_id", "season", "row_no"]
+    radius = _radius_predictions(rows, names).select(*key, "prediction")
+    scored = [
+        ("logistic_regression", cf.predict_logistic(rows, weights)),
+        ("radius_neighbors", rows.join(radius, key, "left")),
+        ("boosted_trees", _boosted_predictions(rows, names)),
+    ]
+    out = None
+    for model, predicted in scored:
+        scores = cf.binary_scores(predicted.select("split", "label", "prediction"), ["split"])
+        scores = scores.withColumn("model", F.lit(model))
+        out = scores if out is None else out.unionByName(scores)
+    return out.select("model", "split", "f1", "accuracy")
+
+
+def similar_teams(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """For each team, the ``k`` teams with the closest L1 playing profile."""
+    scaled = cl.scale_vectors(_team_vectors(spark, base_dir), "l1")
+    dims = [f"f{i}" for i in range(8)]
+    points = scaled.select("team", *[F.col("features")[i].alias(d) for i, d in enumerate(dims)])
+    points = points.withColumn("label", F.lit(0)).checkpoint(eager=True)
+    grid = cl.widest_dimensions(points, dims, 2)
+    near = nb.k_nearest(points, points, dims, [], [], grid, ["team"], k=k, exclude_self=True)
+    return near.select("team", "rank", F.col("neighbour_team").alias("neighbour"), "distance")
