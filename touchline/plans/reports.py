@@ -22,6 +22,7 @@ from touchline.operators import preprocess as pp
 from touchline.operators import seasons as ss
 from touchline.operators import team_games as tg
 from touchline.session import checkpoint_root
+from touchline.sources import legacy_csv as lc
 from touchline.sources.tables import (FeedTables, current_matches as build_current,
                                       season_file_catalog as build_catalog, with_week_block)
 
@@ -466,3 +467,39 @@ def similar_teams(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     grid = cl.widest_dimensions(points, dims, 2)
     near = nb.k_nearest(points, points, dims, [], [], grid, ["team"], k=k, exclude_self=True)
     return near.select("team", "rank", F.col("neighbour_team").alias("neighbour"), "distance")
+
+
+# --- Archived CSV files and the unified match table ---------------------------------------
+
+def legacy_csv_lenient(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return lc.lenient_parse(t.legacy_lines, t.season_files)
+
+
+def legacy_csv_positional(spark: SparkSession, base_dir: str, div_code: str | None = None,
+                          strict: bool = False) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return lc.positional_read(t.legacy_lines, t.season_files, t.leagues, div_code, strict)
+
+
+def legacy_header_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return lc.header_check(t.legacy_lines, t.season_files)
+
+
+ALL_MATCH_COLUMNS = ["league_id", "season", "row_no", "source", "Country", "Div", "Date", "Time",
+                     "HomeTeam", "AwayTeam", "FTHG", "FTAG", "FTR", "HTHG", "HTAG", "HTR", "Referee",
+                     "HS", "AS", "HST", "AST", "HF", "AF", "HC", "AC", "HY", "AY", "HR", "AR"]
+
+
+def all_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current feed matches and the latest archived files in one table, by name."""
+    t = _tables(spark, base_dir)
+    feed = build_current(t.match_results, t.season_files).withColumn("source", F.lit("feed"))
+    catalog = build_catalog(t.season_files, t.leagues)
+    archived = lc.archived_matches(t.legacy_lines, t.season_files, t.leagues, catalog).withColumn(
+        "source", F.lit("csv"))
+    stacked = feed.select(*[c for c in ALL_MATCH_COLUMNS if c in feed.columns]).unionByName(
+        archived.select(*[c for c in ALL_MATCH_COLUMNS if c in archived.columns]),
+        allowMissingColumns=True)
+    return stacked.select(*ALL_MATCH_COLUMNS)
