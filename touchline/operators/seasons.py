@@ -119,13 +119,15 @@ def season_summary(matches: DataFrame) -> DataFrame:
     return out.withColumn("home_win_rate", (F.col("home_wins") / F.col("matches")).cast("double"))
 
 
-def latest_results(matches: DataFrame, n: int = 5) -> DataFrame:
-    """The last ``n`` matches in file order of every league-season.
+def latest_results(matches: DataFrame, n: int = 5, newest: bool = True) -> DataFrame:
+    """The last (or, with ``newest=False``, first) ``n`` matches in file order
+    of every league-season.
 
     ``row_number() <= n`` is planned as a group limit that keeps only the top
     rows per season on the map side, before the shuffle.
     """
-    order = Window.partitionBy(*SEASON_KEY).orderBy(F.col("row_no").desc())
+    position = F.col("row_no").desc() if newest else F.col("row_no").asc()
+    order = Window.partitionBy(*SEASON_KEY).orderBy(position)
     return (matches.withColumn("_rank", F.row_number().over(order))
             .where(F.col("_rank") <= n)
             .select(*SEASON_KEY, "row_no", "HomeTeam", "AwayTeam", "FTHG", "FTAG", "FTR"))

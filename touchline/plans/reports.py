@@ -292,9 +292,14 @@ def unit_std_team_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cluster_teams(spark: SparkSession, base_dir: str, scaling: str = "minmax", k: int = 3,
                   seed: int = 1) -> tuple[DataFrame, float | None]:
-    """The whole clustering job: totals, scaling, k-means; with its silhouette."""
-    scaled = cl.scale_vectors(_team_vectors(spark, base_dir), scaling)
-    assigned = cl.kmeans_teams(scaled, k=k, seed=seed).checkpoint(eager=True)
+    """The whole clustering job: totals, scaling, k-means; with its silhouette.
+
+    Runs the Spark ML pipeline (SQL totals stage, assembler, scaler,
+    k-means) on the team fixtures, refined to a fixed point.
+    """
+    checkpoint_root(spark)
+    fixtures = fx.team_fixtures(_current(spark, base_dir), by_league=False)
+    assigned = cl.cluster_fixtures(fixtures, scaling, k=k, seed=seed).checkpoint(eager=True)
     return assigned, cl.silhouette(assigned)
 
 
