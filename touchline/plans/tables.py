@@ -21,8 +21,13 @@ PARTITION = ["league_id", "season"]
 
 
 def write_partitioned(df: DataFrame, path: str) -> None:
-    """Replace the (league_id, season) partitions present in ``df`` under ``path``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the (league_id, season) partitions present in ``df`` under ``path``.
+
+    Rows are first hash-partitioned by (league_id, season), so each
+    partition folder is written by one task as one file.
+    """
+    (df.repartition(*PARTITION).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION).parquet(path))
 
 

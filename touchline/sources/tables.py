@@ -98,12 +98,14 @@ def current_matches(match_results: DataFrame, season_files: DataFrame) -> DataFr
     and ``row_no``) count once. Values stay as delivered. The join against the
     one-row-per-league-season table of latest files is left to adaptive
     execution, which broadcasts it when its measured size allows; the replay
-    removal is an aggregation on (file_id, row_no) that combines map-side.
+    removal is a hash aggregation that combines map-side.
     """
     latest = latest_feed_files(season_files)
     kept = match_results.join(latest, "file_id", "inner")
-    return (kept.dropDuplicates(["file_id", "row_no"])
-            .select(*CURRENT_COLUMNS))
+    # Replayed records are exact copies of each other (equal in every column,
+    # not only in file_id and row_no), so a hash distinct removes them; it
+    # combines copies map-side, so even a heavily replayed record stays cheap.
+    return kept.select(*CURRENT_COLUMNS).distinct()
 
 
 def load_current_matches(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ batch touched, and only for those.
 Merging a batch into a league-season keeps exactly the rows of that
 league-season's latest feed delivery, as the ``season_files`` catalogue
 names it at the time of the batch: rows of a superseded delivery are
-retracted when the later one lands, and replayed records collapse on
-(league_id, season, row_no). The merge is deterministic and idempotent, so a
+retracted when the later one lands, and replayed records (exact copies)
+collapse into one. The merge is deterministic and idempotent, so a
 batch that is replayed after a failure (Spark re-runs the last uncommitted
 batch from its checkpoint) produces the same partitions again: no loss and
 no duplicates. Partitions are rewritten with dynamic partition overwrite;
@@ -94,7 +94,9 @@ class CurationStream:
         return pruned.join(affected, PARTITION, "left_semi")
 
     def _overwrite(self, name: str, rows: DataFrame) -> None:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # One writer task per league-season: one file per partition folder.
+        (rows.repartition(*PARTITION).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*PARTITION).parquet(self._path(name)))
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -115,8 +117,8 @@ class CurationStream:
                   .join(latest, PARTITION, "inner")
                   .where(F.col("file_id") == F.col("latest_file_id"))
                   .drop("latest_file_id")
-                  .dropDuplicates([*PARTITION, "row_no"])
                   .select(*CURRENT_COLUMNS)
+                  .distinct()
                   .checkpoint(eager=True))
         self._overwrite("current", merged)
         for name, build in self.derived:
