@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from compare import duck
 from touchline.plans import reports
-from touchline.sql import reference_sql
+from touchline.sql import statement_sql
 
 
 @pytest.fixture(scope="module")
@@ -16,7 +16,7 @@ def base(data_root):
 
 def test_approx_distinct_teams_within_five_percent(spark, base):
     got = {r.Country: r.approx_teams for r in reports.approx_distinct_teams(spark, base).collect()}
-    sql = (f"WITH c AS ({reference_sql('current_matches')}) SELECT Country, count(DISTINCT t) "
+    sql = (f"WITH c AS ({statement_sql('current_matches')}) SELECT Country, count(DISTINCT t) "
            "FROM (SELECT Country, HomeTeam AS t FROM c UNION ALL SELECT Country, AwayTeam FROM c) "
            "GROUP BY Country")
     exact = dict(duck(base).execute(sql).fetchall())
@@ -27,7 +27,7 @@ def test_approx_distinct_teams_within_five_percent(spark, base):
 
 def test_approx_goal_quantiles_within_rank_tolerance(spark, base):
     got = {r.league_id: (r.q50, r.q90) for r in reports.approx_goal_quantiles(spark, base).collect()}
-    sql = (f"WITH c AS ({reference_sql('current_matches')}) SELECT league_id, list(FTHG + FTAG) "
+    sql = (f"WITH c AS ({statement_sql('current_matches')}) SELECT league_id, list(FTHG + FTAG) "
            "FROM c WHERE FTHG IS NOT NULL AND FTAG IS NOT NULL GROUP BY league_id")
     for league, goals in duck(base).execute(sql).fetchall():
         g = np.sort(np.array(goals))

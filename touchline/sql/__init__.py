@@ -3,7 +3,7 @@
 Each ``<name>.sql`` file states one job's result in portable SQL over the
 feed tables (``leagues``, ``season_files``, ``match_results``,
 ``legacy_lines``). A first-line comment ``-- uses: a, b`` names other
-statements it reads as views; ``reference_sql`` inlines them as common table
+statements it reads as views; ``statement_sql`` inlines them as common table
 expressions so the result is one self-contained statement.
 """
 
@@ -31,7 +31,7 @@ def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
-def reference_sql(name: str) -> str:
+def statement_sql(name: str) -> str:
     """One self-contained statement for ``name``, dependencies inlined."""
     order: list[str] = []
 
