@@ -23,7 +23,8 @@ from touchline.operators import seasons as ss
 from touchline.operators import team_games as tg
 from touchline.session import checkpoint_root
 from touchline.sources import legacy_csv as lc
-from touchline.sources.tables import (FeedTables, current_matches as build_current,
+from touchline.sources.tables import (FIXTURE_COLUMNS, RESULT_COLUMNS, FeedTables,
+                                      current_matches as build_current,
                                       season_file_catalog as build_catalog, with_week_block)
 
 
@@ -31,9 +32,9 @@ def _tables(spark: SparkSession, base_dir: str) -> FeedTables:
     return FeedTables.load(spark, base_dir)
 
 
-def _current(spark: SparkSession, base_dir: str) -> DataFrame:
+def _current(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
     t = _tables(spark, base_dir)
-    return build_current(t.match_results, t.season_files)
+    return build_current(t.match_results, t.season_files, columns)
 
 
 def season_file_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,15 +51,15 @@ def complete_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def season_shapes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ss.season_shapes(_current(spark, base_dir), _tables(spark, base_dir).season_files)
+    return ss.season_shapes(_current(spark, base_dir, []), _tables(spark, base_dir).season_files)
 
 
 def duplicate_pairings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ss.duplicate_pairings(_current(spark, base_dir))
+    return ss.duplicate_pairings(_current(spark, base_dir, RESULT_COLUMNS))
 
 
 def distinct_teams(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ss.distinct_teams(_current(spark, base_dir))
+    return ss.distinct_teams(_current(spark, base_dir, RESULT_COLUMNS))
 
 
 def result_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,7 +67,8 @@ def result_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _complete(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ss.complete_seasons(_current(spark, base_dir), _tables(spark, base_dir).leagues)
+    rows = _current(spark, base_dir, ["FTR"])
+    return ss.complete_seasons_with_block(rows, _tables(spark, base_dir).leagues)
 
 
 def home_win_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,77 +104,77 @@ def team_home_goals(spark: SparkSession, base_dir: str, div_code: str | None = N
 
 
 def home_goals_by_team(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ss.home_goals_by_team(_current(spark, base_dir))
+    return ss.home_goals_by_team(_current(spark, base_dir, RESULT_COLUMNS))
 
 
 def league_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fx.league_table(_current(spark, base_dir))
+    return fx.league_table(_current(spark, base_dir, RESULT_COLUMNS))
 
 
 def season_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ss.season_summary(_current(spark, base_dir))
+    return ss.season_summary(_current(spark, base_dir, RESULT_COLUMNS))
 
 
 def latest_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ss.latest_results(_current(spark, base_dir))
+    return ss.latest_results(_current(spark, base_dir, RESULT_COLUMNS))
 
 
 def head_to_head(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fx.head_to_head(_current(spark, base_dir))
+    return fx.head_to_head(_current(spark, base_dir, RESULT_COLUMNS))
 
 
 def home_away_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fx.home_away_split(_current(spark, base_dir))
+    return fx.home_away_split(_current(spark, base_dir, RESULT_COLUMNS))
 
 
 def current_form(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ss.current_form(_current(spark, base_dir))
+    return ss.current_form(_current(spark, base_dir, RESULT_COLUMNS))
 
 
 def late_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ss.late_results(_current(spark, base_dir))
+    return ss.late_results(_current(spark, base_dir, ["Date", "ingested_at"]))
 
 
 def approx_distinct_teams(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ss.approx_distinct_teams(_current(spark, base_dir))
+    return ss.approx_distinct_teams(_current(spark, base_dir, ["Country", "HomeTeam", "AwayTeam"]))
 
 
 def approx_goal_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ss.approx_goal_quantiles(_current(spark, base_dir))
+    return ss.approx_goal_quantiles(_current(spark, base_dir, ["FTHG", "FTAG"]))
 
 
 def team_fixtures(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fx.team_fixtures(_current(spark, base_dir))
+    return fx.team_fixtures(_current(spark, base_dir, FIXTURE_COLUMNS))
 
 
 def match_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fx.match_points(_current(spark, base_dir))
+    return fx.match_points(_current(spark, base_dir, RESULT_COLUMNS))
 
 
 def team_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fx.team_totals(fx.team_fixtures(_current(spark, base_dir)))
+    return fx.team_totals(fx.team_fixtures(_current(spark, base_dir, FIXTURE_COLUMNS)))
 
 
 def team_game_number(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tg.team_game_number(_current(spark, base_dir))
+    return tg.team_game_number(_current(spark, base_dir, RESULT_COLUMNS))
 
 
 def team_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tg.team_results(_current(spark, base_dir))
+    return tg.team_results(_current(spark, base_dir, RESULT_COLUMNS))
 
 
 def form_string(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tg.form_string(_current(spark, base_dir))
+    return tg.form_string(_current(spark, base_dir, RESULT_COLUMNS))
 
 
 def team_week_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tg.team_week_matrix(_current(spark, base_dir))
+    return tg.team_week_matrix(_current(spark, base_dir, RESULT_COLUMNS))
 
 
 def _state(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
-    return tg.running_state(with_week_block(build_current(t.match_results, t.season_files),
-                                            t.leagues))
+    current = build_current(t.match_results, t.season_files, RESULT_COLUMNS)
+    return tg.running_state(with_week_block(current, t.leagues))
 
 
 def running_goal_diff(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,7 +191,8 @@ def recent_form(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def match_features(spark: SparkSession, base_dir: str, rule: str = "week_block") -> DataFrame:
     t = _tables(spark, base_dir)
-    return feat.match_features(build_current(t.match_results, t.season_files), t.leagues, rule=rule)
+    current = build_current(t.match_results, t.season_files, RESULT_COLUMNS)
+    return feat.match_features(current, t.leagues, rule=rule)
 
 
 def match_features_leak_free(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -269,7 +272,7 @@ def collinear_features(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- Team clustering --------------------------------------------------------------------
 
 def _team_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
-    totals = fx.team_totals(fx.team_fixtures(_current(spark, base_dir)))
+    totals = fx.team_totals(fx.team_fixtures(_current(spark, base_dir, FIXTURE_COLUMNS)))
     checkpoint_root(spark)
     return cl.team_feature_vectors(totals).checkpoint(eager=True)
 
@@ -298,7 +301,7 @@ def cluster_teams(spark: SparkSession, base_dir: str, scaling: str = "minmax", k
     k-means) on the team fixtures, refined to a fixed point.
     """
     checkpoint_root(spark)
-    fixtures = fx.team_fixtures(_current(spark, base_dir), by_league=False)
+    fixtures = fx.team_fixtures(_current(spark, base_dir, FIXTURE_COLUMNS), by_league=False)
     assigned = cl.cluster_fixtures(fixtures, scaling, k=k, seed=seed).checkpoint(eager=True)
     return assigned, cl.silhouette(assigned)
 
@@ -346,7 +349,7 @@ def silhouette_by_tier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cluster_teams_per_league(spark: SparkSession, base_dir: str) -> DataFrame:
-    fixtures = fx.team_fixtures(_current(spark, base_dir))
+    fixtures = fx.team_fixtures(_current(spark, base_dir, FIXTURE_COLUMNS))
     totals = fx.team_totals(fixtures, group=("league_id", "team"))
     vectors = cl.team_feature_vectors(totals, keys=("league_id", "team"))
     scaled = cl.scale_vectors(vectors, "l1", keys=("league_id", "team"))

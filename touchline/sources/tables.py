@@ -31,6 +31,11 @@ MATCH_COLUMNS = [
 INT_COLUMNS = ["FTHG", "FTAG", "HTHG", "HTAG", "HS", "AS", "HST", "AST", "HF", "AF",
                "HC", "AC", "HY", "AY", "HR", "AR"]
 CURRENT_COLUMNS = ["league_id", "season", "file_id", "row_no", *MATCH_COLUMNS, "ingested_at"]
+CURRENT_KEY = ["league_id", "season", "file_id", "row_no"]
+# Columns the result jobs read: teams, goals and result code.
+RESULT_COLUMNS = ["HomeTeam", "AwayTeam", "FTHG", "FTAG", "FTR"]
+# Columns the fixture jobs read in addition: date and shot counts.
+FIXTURE_COLUMNS = RESULT_COLUMNS + ["Date", "HS", "AS", "HST", "AST"]
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -91,7 +96,8 @@ def latest_feed_files(season_files: DataFrame) -> DataFrame:
             .agg(F.max_by("file_id", F.struct("delivered_at", "file_id")).alias("file_id")))
 
 
-def current_matches(match_results: DataFrame, season_files: DataFrame) -> DataFrame:
+def current_matches(match_results: DataFrame, season_files: DataFrame,
+                    columns: list[str] | None = None) -> DataFrame:
     """The curated match table: the latest feed delivery of every league-season.
 
     Rows of older deliveries are dropped, and exact replays (equal ``file_id``
@@ -99,19 +105,26 @@ def current_matches(match_results: DataFrame, season_files: DataFrame) -> DataFr
     one-row-per-league-season table of latest files is left to adaptive
     execution, which broadcasts it when its measured size allows; the replay
     removal is a hash aggregation that combines map-side.
+
+    ``columns`` narrows the table to the keys plus those match columns, so a
+    job reads only what it uses from the Parquet scan.
     """
     latest = latest_feed_files(season_files)
     kept = match_results.join(latest, "file_id", "inner")
+    wanted = CURRENT_COLUMNS if columns is None else (
+        CURRENT_KEY + [c for c in CURRENT_COLUMNS if c in columns and c not in CURRENT_KEY])
     # Replayed records are exact copies of each other (equal in every column,
-    # not only in file_id and row_no), so a hash distinct removes them; it
-    # combines copies map-side, so even a heavily replayed record stays cheap.
-    return kept.select(*CURRENT_COLUMNS).distinct()
+    # not only in file_id and row_no), so a hash distinct over any projection
+    # that keeps the key removes them; it combines copies map-side, so even a
+    # heavily replayed record stays cheap.
+    return kept.select(*wanted).distinct()
 
 
-def load_current_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_current_matches(spark: SparkSession, base_dir: str,
+                         columns: list[str] | None = None) -> DataFrame:
     """Read the feed tables under ``base_dir`` and build the current matches."""
     return current_matches(read_table(spark, base_dir, "match_results"),
-                           read_table(spark, base_dir, "season_files"))
+                           read_table(spark, base_dir, "season_files"), columns)
 
 
 def with_week_block(matches: DataFrame, leagues: DataFrame) -> DataFrame:
