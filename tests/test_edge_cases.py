@@ -180,3 +180,17 @@ def test_league_table_positions_share_ties(spark):
     matches = [("A", "B", 1, 1, "D"), ("C", "D", 2, 0, "H")]
     table = {r.team: r.position for r in fx.league_table(matches_df(spark, matches)).collect()}
     assert table == {"C": 1, "A": 2, "B": 2, "D": 4}
+
+
+def test_late_results_ignore_the_session_time_zone(spark):
+    from datetime import datetime, timezone
+    df = matches_df(spark, GOLDEN_MATCHES[:1], date="01/08/00").withColumn(
+        "ingested_at", F.lit(datetime(2000, 8, 9, 0, 30, tzinfo=timezone.utc)))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            rows = ss.late_results(df).collect()
+            assert [r.delay_days for r in rows] == [8]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -156,7 +156,8 @@ def late_results(matches: DataFrame, max_days: int = 7) -> DataFrame:
     """Results that landed more than ``max_days`` whole days after the match."""
     dated = matches.where(F.col("Date").isNotNull()).withColumn("match_date",
                                                                 parse_match_date("Date"))
-    seconds = F.unix_timestamp("ingested_at") - F.unix_timestamp(F.col("match_date").cast("timestamp"))
+    # Seconds from midnight UTC of the match date, whatever the session time zone.
+    seconds = F.unix_seconds("ingested_at") - F.unix_date("match_date").cast("long") * 86400
     delay = F.floor(seconds / 86400).cast("int")
     return (dated.where(F.col("match_date").isNotNull())
             .withColumn("delay_days", delay)
