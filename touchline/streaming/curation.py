@@ -31,6 +31,7 @@ from pyspark.sql.types import StructType
 from touchline.functions.results import is_known_result, season_label
 from touchline.operators import fixtures as fx
 from touchline.operators.fixtures import FIXTURE_INPUTS
+from touchline.session import checkpoint_root
 from touchline.sources.tables import CURRENT_COLUMNS, latest_feed_files
 
 PARTITION = ["league_id", "season"]
@@ -101,6 +102,7 @@ class CurationStream:
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch; safe to run again for the same batch."""
+        checkpoint_root(self.spark)
         files = self.season_files()
         catalog = files.select("file_id", "league_id", season_label("file_name").alias("season"),
                                "delivered_at", "kind")
