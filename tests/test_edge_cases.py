@@ -194,3 +194,17 @@ def test_late_results_ignore_the_session_time_zone(spark):
             assert [r.delay_days for r in rows] == [8]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_drop_collinear_keeps_the_earlier_feature(spark):
+    pairs = spark.createDataFrame([("HTGD", "HTP", 0.95), ("ATGD", "ATP", 0.93)],
+                                  "feature_a string, feature_b string, corr double")
+    assert corr.drop_collinear(["HTGD", "ATGD", "HTP", "ATP", "HM1_D"], pairs) == [
+        "HTGD", "ATGD", "HM1_D"]
+
+
+def test_first_and_last_rows_of_a_season(spark):
+    df = matches_df(spark, GOLDEN_MATCHES)
+    last = sorted(r.row_no for r in ss.latest_results(df, n=3).collect())
+    first = sorted(r.row_no for r in ss.latest_results(df, n=3, newest=False).collect())
+    assert last == [9, 10, 11] and first == [0, 1, 2]
