@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from touchline.llm import byte_pairs, mixing, quality, url_rules
+from touchline.llm import byte_pairs, chats, language, mixing, near_copies, quality, toxicity, url_rules, vector_graph
+from touchline.llm.tables import fold_of
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Host, path and verdict of the standing URL rules.
@@ -42,3 +43,35 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and quality verdict of every document."""
     return quality.judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def link_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word runs."""
+    like = near_copies.Likeness(shingle_words=3, percent=85)
+    return near_copies.link_near_copies(_table(spark, folder, "documents"), like).drop("text_hash", "group")
+
+
+def detect_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from four fifths of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = fold_of(F.col("doc_id")) == 0
+    model = language.fit_languages(docs.where(~held_out))
+    return language.detect_languages(docs.withColumn("held_out", held_out), model, keep=["doc_id", "held_out"])
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = fold_of(F.col("doc_id")) == 0
+    model = toxicity.fit_toxicity(docs.where(~held_out), _table(spark, folder, "labels"))
+    return toxicity.score_toxicity(docs.withColumn("held_out", held_out), model, keep=["doc_id", "held_out"])
+
+
+def render_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged conversation that no longer one continues, as training text."""
+    return chats.render_conversations(_table(spark, folder, "conversations"))
+
+
+def link_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate embeddings with equal labels."""
+    return vector_graph.link_vectors(_table(spark, folder, "embeddings"))

@@ -51,11 +51,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, url_column: str = "url", d
 
     labels = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(depth["labels"] or 1))),
-                           lambda n: F.substring_index("host", ".", -n))
+                           lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n))
     folders = F.size(F.split("path", "/"))
     prefixes = F.transform(F.sequence(F.lit(1), F.least(folders, F.lit(depth["folders"] or 1))),
                            lambda n: F.when(n == 1, F.lit("")).otherwise(
-                               F.concat(F.substring_index("path", "/", n - 1), F.lit("/"))))
+                               F.concat(F.call_function("substring_index", F.col("path"), F.lit("/"), n - 1), F.lit("/"))))
     url = F.col(url_column)
     addresses = pages.select(url_host(url).alias("host"), url_path(url).alias("path")).where("host != ''").distinct()
     asked = (addresses.withColumn("suffix", F.explode(suffixes)).withColumn("prefix", F.explode(prefixes))
