@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from touchline.llm import byte_pairs, chats, language, mixing, near_copies, quality, toxicity, url_rules, vector_graph
+from touchline.llm import byte_pairs, chats, hidden_markov, language, mixing, near_copies, quality, toxicity, url_rules, vector_graph
 from touchline.llm.tables import fold_of
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -75,3 +75,9 @@ def render_conversations(spark: SparkSession, folder: str) -> DataFrame:
 def link_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate embeddings with equal labels."""
     return vector_graph.link_vectors(_table(spark, folder, "embeddings"))
+
+
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Likelihood of every document under a model of four fifths of them."""
+    docs = _table(spark, folder, "documents")
+    return hidden_markov.score_texts(docs.withColumn("held_out", fold_of(F.col("doc_id")) == 1))
