@@ -7,31 +7,22 @@ the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from touchline.llm import byte_pairs, jobs, mixing, near_copies, quality, toxicity
-from touchline.llm.tables import stored
-
-
-def _packed(docs: DataFrame) -> DataFrame:
-    """Whole rows in one column, so that no column of theirs clashes with a result's."""
-    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), "doc_id", "text", "lang")
-
-
-def _unpacked(rows: DataFrame) -> DataFrame:
-    return rows.select("document.*")
+from touchline.llm.tables import packed, stored
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return _unpacked(quality.judge_quality(_packed(docs), labels, keep=["document"]).where("kept"))
+    return quality.judge_quality(packed(docs, "doc_id", "text", "lang"), labels, keep=["document"]).where("kept").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely harmless than toxic."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return _unpacked(toxicity.score_toxicity(_packed(docs), model, keep=["document"]).where("predicted = 0"))
+    return toxicity.score_toxicity(packed(docs, "text"), model, keep=["document"]).where("predicted = 0").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from touchline.llm.tables import WORD, running_total, stored
+from touchline.llm.tables import WORD, packed, running_total, stored
 
 BLOCK_WORDS = 512
 MAX_REPEATS = 3
@@ -139,6 +139,7 @@ def repeat_by_mix(docs: DataFrame, **options) -> DataFrame:
     size = F.regexp_count("text", F.lit(WORD))
     every = F.xxhash64("doc_id", "text") % F.col("rows")
     times = F.floor(F.col("copies") / F.col("rows")) + (F.abs(every) < F.col("copies") % F.col("rows")).cast("int")
-    return (docs.join(copies, docs.doc_id.eqNullSafe(F.col("mixed_id")) & (size == F.col("mixed_size")))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(times > 0, times).otherwise(0), F.lit(1))))
-            .select(*docs.columns))
+    rows = packed(docs, "doc_id", "text")
+    return (rows.join(copies, rows.doc_id.eqNullSafe(F.col("mixed_id")) & (size == F.col("mixed_size")))
+            .withColumn("copy", F.explode(F.array_repeat(F.lit(1), times.cast("int"))))
+            .select("document.*"))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from touchline.llm.components import connected_components
-from touchline.llm.tables import WORD, stored
+from touchline.llm.tables import WORD, packed, stored
 from touchline.llm.text_batches import mixed, shingles, split_words, text_slices
 
 PIVOT_TURNS = 3
@@ -190,8 +190,9 @@ def drop_near_copies(docs: DataFrame, like: Likeness | None = None) -> DataFrame
             .select(F.col("row.doc_id").alias("kept_id"), F.col("row.text_hash").alias("kept_hash"),
                     (F.col("row.count") > 1).alias("repeated")))
     kept = stored(kept, "near-copy-kept")
-    matching = docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id) & (F.xxhash64("text") == kept.kept_hash))
+    rows = packed(docs, "doc_id", "text")
+    matching = rows.join(kept, rows.doc_id.eqNullSafe(kept.kept_id) & (F.xxhash64("text") == kept.kept_hash))
     once = matching.where("not repeated").unionByName(
         matching.where("repeated").dropDuplicates(["kept_id", "kept_hash"]))
     wordless = docs.where(~F.coalesce(F.col("text").rlike(WORD), F.lit(False)))
-    return once.select(*docs.columns).unionByName(wordless)
+    return once.select("document.*").unionByName(wordless)

@@ -19,6 +19,11 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def packed(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and whole rows as ``document``, so that no other column clashes with a result's."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), *columns)
+
+
 def fold_of(key: Column, folds: int = 5) -> Column:
     """Fold number of a row: the CRC-32 of its key as text, modulo ``folds``; -1 for a null key."""
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds, F.lit(-1))
