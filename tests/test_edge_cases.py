@@ -48,7 +48,7 @@ def test_lenient_csv_binds_by_name_and_positional_by_position(spark, tmp_path):
     pos = {r.file_id: (r.A, r.B, r.C) for r in lc.positional_read(lines, files, leagues).collect()}
     assert pos == {1: ("1", "2", "3"), 2: ("4", "5", "6")}
     with pytest.raises(Exception, match="header differs"):
-        lc.positional_read(lines, files, leagues, strict=True).collect()
+        lc.positional_read(lines, files, leagues, strict=True)
     check = lc.header_check(lines, files).collect()
     assert [(r.file_id, r.same_names) for r in check] == [(2, True)]
 
@@ -208,3 +208,9 @@ def test_first_and_last_rows_of_a_season(spark):
     last = sorted(r.row_no for r in ss.latest_results(df, n=3).collect())
     first = sorted(r.row_no for r in ss.latest_results(df, n=3, newest=False).collect())
     assert last == [9, 10, 11] and first == [0, 1, 2]
+
+
+def test_long_quoted_fields_are_split(spark):
+    line = '"' + 'a""b' * 25_000 + '",x,"c,d"'
+    fields = spark.range(1).select(lc.parsed_fields(F.lit(line)).alias("f")).first().f
+    assert fields == ['a"b' * 25_000, "x", "c,d"]

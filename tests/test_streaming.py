@@ -2,12 +2,16 @@
 
 import tempfile
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from compare import spark_rows
 from touchline.plans.streams import curation_stream, team_totals_from_partials
 from touchline.operators import fixtures as fx
+from touchline.sources.season_store import read_or_empty
 from touchline.sources.tables import load_current_matches, read_table
 
 
@@ -60,3 +64,41 @@ def test_stream_restarts_and_matches_batch_curation(spark, data_root):
     batch_totals = fx.team_totals(fx.team_fixtures(want, strict=False)).select(
         "team", "games", "points", "goals_for", "goals_against")
     assert spark_rows(totals) == spark_rows(batch_totals)
+
+
+def _feed(spark, base, folder, files=None):
+    """A feed folder whose match_results is a directory of part files, as Spark writes it."""
+    for name in ("leagues", "season_files", "match_results"):
+        rows = files if name == "season_files" and files is not None else read_table(spark, str(base), name)
+        rows.repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_directory_table_streams_like_the_batch_job(spark, data_root):
+    folder = _feed(spark, data_root / "sf0.001", tempfile.mkdtemp(prefix="touchline-feed-"))
+    stream = curation_stream(spark, folder, reports=())
+    stream.run_to_end()
+    want = load_current_matches(spark, folder)
+    assert spark_rows(stream.read("current").select(*want.columns)) == spark_rows(want)
+
+
+def test_records_wait_until_their_file_is_catalogued(spark, data_root):
+    base = data_root / "sf0.001"
+    files = read_table(spark, str(base), "season_files")
+    folder = _feed(spark, base, tempfile.mkdtemp(prefix="touchline-feed-"), files.where("file_id % 2 = 0"))
+    stream = curation_stream(spark, folder, reports=())
+    stream.run_to_end()
+    assert stream.read("current").where("file_id % 2 = 1").isEmpty()
+    stream.season_files = lambda: files
+    stream.run_to_end()
+    want = load_current_matches(spark, str(base))
+    assert spark_rows(stream.read("current").select(*want.columns)) == spark_rows(want)
+
+
+def test_failed_read_of_a_stored_table_is_not_an_empty_table(spark):
+    folder = tempfile.mkdtemp(prefix="touchline-broken-")
+    with open(f"{folder}/part-0.parquet", "w") as file:
+        file.write("not a Parquet file")
+    assert read_or_empty(spark, f"{folder}/missing", StructType().add("a", "long")).isEmpty()
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_or_empty(spark, folder, StructType().add("a", "long")).collect()

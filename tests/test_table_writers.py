@@ -4,6 +4,7 @@ import tempfile
 
 from compare import spark_rows
 from touchline.plans import tables
+from touchline.sources.season_store import write_seasons
 from touchline.sources.tables import load_current_matches, read_table
 
 
@@ -28,3 +29,16 @@ def test_current_matches_rerun_and_upsert(spark, data_root):
     tables.write_current_matches(spark, base, path, seasons=seasons)
     assert spark_rows(_read(spark, path, want)) == first
     assert touched <= seasons.count()
+
+
+def test_cleared_seasons_leave_no_rows(spark):
+    path = tempfile.mkdtemp(prefix="touchline-write-") + "/table"
+    rows = spark.createDataFrame([(1, "2001", 0), (1, "2002", 1), (2, "2001", 2)], "league_id long, season string, row_no int")
+    write_seasons(rows, path)
+    gone = spark.createDataFrame([(1, "2001"), (2, "2001")], "league_id long, season string")
+    write_seasons(rows.where("season = '2001' and league_id = 2"), path, gone)
+    assert spark_rows(_read(spark, path, rows)) == spark_rows(rows.where("row_no > 0"))
+    write_seasons(rows.limit(0), path, gone)
+    assert spark_rows(_read(spark, path, rows)) == spark_rows(rows.where("row_no = 1"))
+    write_seasons(rows.where("row_no = 2"), path)
+    assert spark_rows(_read(spark, path, rows)) == spark_rows(rows.where("row_no = 2"))

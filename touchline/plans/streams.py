@@ -19,29 +19,31 @@ from touchline.streaming.curation import (CurationStream, bad_result_records, st
                                           team_total_partials)
 
 
+REPORTS = {"standings": standings_partials, "team_totals": team_total_partials,
+           "quarantine": bad_result_records}
+
+
 def curation_stream(spark: SparkSession, base_dir: str, store: str | None = None,
                     checkpoint: str | None = None, source_dir: str | None = None,
-                    glob: str | None = "match_results.parquet",
-                    files_per_batch: int | None = None) -> CurationStream:
-    """A stream over ``<source_dir>`` (default: the feed folder's match_results)
-    with standings, per-season team totals and quarantined records kept."""
+                    files_per_batch: int | None = None,
+                    reports: tuple[str, ...] = tuple(REPORTS)) -> CurationStream:
+    """A stream over ``source_dir`` (default: the feed folder's match_results)
+    that keeps the given ``reports`` besides the current matches."""
     root = scratch_path(spark, "stream") if store is None or checkpoint is None else None
     return CurationStream(
         spark=spark,
-        source_dir=source_dir or base_dir,
+        source_dir=source_dir or f"{base_dir}/match_results.parquet",
         season_files=lambda: read_table(spark, base_dir, "season_files"),
         store=store or f"{root}/tables",
         checkpoint=checkpoint or f"{root}/progress",
         record_schema=read_table(spark, base_dir, "match_results").schema,
-        derived=[("standings", standings_partials), ("team_totals", team_total_partials),
-                 ("quarantine", bad_result_records)],
-        glob=glob if source_dir is None else None,
+        derived=[(name, REPORTS[name]) for name in reports],
         files_per_batch=files_per_batch,
     )
 
 
-def _run(spark: SparkSession, base_dir: str) -> CurationStream:
-    stream = curation_stream(spark, base_dir)
+def _run(spark: SparkSession, base_dir: str, *reports: str) -> CurationStream:
+    stream = curation_stream(spark, base_dir, reports=reports)
     stream.run_to_end()
     return stream
 
@@ -55,7 +57,7 @@ def stream_current_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_league_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live standings after the stream has been read."""
-    stream = _run(spark, base_dir)
+    stream = _run(spark, base_dir, "standings")
     return stream.read("standings").select(
         "league_id", "season", "team", "played", "points", "goal_diff", "position")
 
@@ -69,5 +71,5 @@ def team_totals_from_partials(partials: DataFrame) -> DataFrame:
 
 def stream_team_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """All-time team totals maintained by the stream; bad codes are quarantined."""
-    stream = _run(spark, base_dir)
+    stream = _run(spark, base_dir, "team_totals", "quarantine")
     return team_totals_from_partials(stream.read("team_totals"))

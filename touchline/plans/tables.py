@@ -1,10 +1,8 @@
 """Batch jobs that write the curated tables.
 
-Every table is Parquet partitioned by (league_id, season), written with
-dynamic partition overwrite: a run replaces exactly the league-seasons it
-produces and leaves every other partition as it was. Re-running a job on the
-same input therefore gives the same table (idempotent), and running it on
-the seasons with a new delivery is an upsert of those seasons.
+A full run replaces the whole table, so seasons that no longer yield rows are
+gone from it. A run on given seasons (those with a new delivery, say) replaces
+exactly these. Re-running a job on the same input gives the same table.
 """
 
 from __future__ import annotations
@@ -15,22 +13,12 @@ from pyspark.sql import functions as F
 from touchline.operators import preprocess as pp
 from touchline.operators import seasons as ss
 from touchline.plans import reports
+from touchline.sources.season_store import write_seasons
 from touchline.sources.tables import (FeedTables, current_matches, latest_feed_files)
 
 PARTITION = ["league_id", "season"]
 
 
-def write_partitioned(df: DataFrame, path: str) -> None:
-    """Replace the (league_id, season) partitions present in ``df`` under ``path``.
-
-    Rows are first hash-partitioned by (league_id, season), so each
-    partition folder is written by one task as one file.
-    """
-    (df.repartition(*PARTITION).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION).parquet(path))
-
-
 def write_current_matches(spark: SparkSession, base_dir: str, path: str,
                           seasons: DataFrame | None = None) -> None:
     """Write the curated current matches, keyed by league, season and row_no.
@@ -44,7 +32,7 @@ def write_current_matches(spark: SparkSession, base_dir: str, path: str,
         wanted = latest_feed_files(files).join(seasons.select(*PARTITION).distinct(), PARTITION,
                                                "left_semi")
         files = files.join(wanted.select("file_id"), "file_id", "left_semi")
-    write_partitioned(current_matches(t.match_results, files), path)
+    write_seasons(current_matches(t.match_results, files), path, seasons)
 
 
 def seasons_delivered_since(season_files: DataFrame, since) -> DataFrame:
@@ -56,29 +44,29 @@ def seasons_delivered_since(season_files: DataFrame, since) -> DataFrame:
 def write_match_features(spark: SparkSession, base_dir: str, path: str,
                          rule: str = "week_block") -> None:
     """Write the feature table keyed by league, season and row_no."""
-    write_partitioned(reports.match_features(spark, base_dir, rule=rule), path)
+    write_seasons(reports.match_features(spark, base_dir, rule=rule), path)
 
 
 def write_design_table(spark: SparkSession, base_dir: str, path: str) -> list[str]:
     """Write the design matrix; returns the feature names in design order."""
     design, names = reports.design_table(spark, base_dir)
-    write_partitioned(design, path)
+    write_seasons(design, path)
     return names
 
 
 def write_all_matches(spark: SparkSession, base_dir: str, path: str) -> None:
     """Write the unified match table (feed and archived rows)."""
-    write_partitioned(reports.all_matches(spark, base_dir), path)
+    write_seasons(reports.all_matches(spark, base_dir), path)
 
 
 def write_quarantine(spark: SparkSession, base_dir: str, clean_path: str,
                      quarantine_path: str) -> None:
     """Write trusted current matches apart from quarantined ones (with reasons)."""
     clean, flagged = ss.split_quarantine(reports.current_matches(spark, base_dir))
-    write_partitioned(clean, clean_path)
-    write_partitioned(flagged, quarantine_path)
+    write_seasons(clean, clean_path)
+    write_seasons(flagged, quarantine_path)
 
 
 def write_split(spark: SparkSession, base_dir: str, path: str) -> None:
     """Write the train/test assignment of the design rows."""
-    write_partitioned(pp.stratified_split(reports.design_matrix(spark, base_dir)), path)
+    write_seasons(pp.stratified_split(reports.design_matrix(spark, base_dir)), path)

@@ -1,10 +1,10 @@
 """Structured Streaming ingest of match records into curated tables.
 
 Match records arrive as a stream of Parquet files. Each micro-batch is
-merged into a curated current-match table stored as Parquet, partitioned by
-(league_id, season), and the derived tables (standings, per-season team
-totals, quarantined records) are refreshed for the league-seasons that the
-batch touched, and only for those.
+merged into a curated current-match table stored as Parquet, and the derived
+tables (standings, per-season team totals, quarantined records) are refreshed
+for the league-seasons that the batch touched, and only for those. Records
+whose file isn't in the catalogue yet wait in a table of their own.
 
 Merging a batch into a league-season keeps exactly the rows of that
 league-season's latest feed delivery, as the ``season_files`` catalogue
@@ -13,9 +13,7 @@ retracted when the later one lands, and replayed records (exact copies)
 collapse into one. The merge is deterministic and idempotent, so a
 batch that is replayed after a failure (Spark re-runs the last uncommitted
 batch from its checkpoint) produces the same partitions again: no loss and
-no duplicates. Partitions are rewritten with dynamic partition overwrite;
-the merged rows are checkpointed first so the write never reads the folder
-it replaces.
+no duplicates.
 """
 
 from __future__ import annotations
@@ -32,6 +30,7 @@ from touchline.functions.results import is_known_result, season_label
 from touchline.operators import fixtures as fx
 from touchline.operators.fixtures import FIXTURE_INPUTS
 from touchline.session import checkpoint_root
+from touchline.sources.season_store import read_or_empty, write_seasons
 from touchline.sources.tables import CURRENT_COLUMNS, latest_feed_files
 
 PARTITION = ["league_id", "season"]
@@ -76,30 +75,11 @@ class CurationStream:
     checkpoint: str
     record_schema: StructType
     derived: list[Derived] = field(default_factory=list)
-    glob: str | None = None
     files_per_batch: int | None = None
 
     def _path(self, name: str) -> str:
         return f"{self.store.rstrip('/')}/{name}"
 
-    def _read_partitions(self, name: str, schema: StructType, affected: DataFrame,
-                         keys: list[tuple]) -> DataFrame:
-        path = self._path(name)
-        try:
-            stored = self.spark.read.schema(schema).parquet(path)
-        except Exception:
-            return self.spark.createDataFrame([], schema)
-        leagues = sorted({k[0] for k in keys})
-        seasons = sorted({k[1] for k in keys})
-        pruned = stored.where(F.col("league_id").isin(leagues) & F.col("season").isin(seasons))
-        return pruned.join(affected, PARTITION, "left_semi")
-
-    def _overwrite(self, name: str, rows: DataFrame) -> None:
-        # One writer task per league-season: one file per partition folder.
-        (rows.repartition(*PARTITION).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITION).parquet(self._path(name)))
-
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch; safe to run again for the same batch."""
         checkpoint_root(self.spark)
@@ -107,24 +87,24 @@ class CurationStream:
         catalog = files.select("file_id", "league_id", season_label("file_name").alias("season"),
                                "delivered_at", "kind")
         latest = latest_feed_files(files).withColumnRenamed("file_id", "latest_file_id")
-        incoming = (batch.join(catalog.where(F.col("kind") == "feed").drop("kind"), "file_id")
+        waiting = read_or_empty(self.spark, self._path("waiting"), self.record_schema)
+        arrived = batch.select(*waiting.columns).unionByName(waiting).distinct().checkpoint()
+        incoming = (arrived.join(catalog.where(F.col("kind") == "feed").drop("kind"), "file_id")
                     .select(*CURRENT_COLUMNS))
-        affected = incoming.select(*PARTITION).distinct().checkpoint(eager=True)
-        keys = [tuple(r) for r in affected.collect()]
-        if not keys:
-            return
-        current_schema = incoming.schema
-        existing = self._read_partitions("current", current_schema, affected, keys)
-        merged = (existing.unionByName(incoming)
+        affected = incoming.select(*PARTITION).distinct().checkpoint()
+        existing = read_or_empty(self.spark, self._path("current"), incoming.schema)
+        merged = (existing.join(affected, PARTITION, "left_semi").unionByName(incoming)
                   .join(latest, PARTITION, "inner")
                   .where(F.col("file_id") == F.col("latest_file_id"))
-                  .drop("latest_file_id")
                   .select(*CURRENT_COLUMNS)
                   .distinct()
-                  .checkpoint(eager=True))
-        self._overwrite("current", merged)
+                  .checkpoint())
         for name, build in self.derived:
-            self._overwrite(name, build(merged).checkpoint(eager=True))
+            write_seasons(build(merged), self._path(name), affected)
+        write_seasons(merged, self._path("current"), affected)
+        # Last, so that a batch that fails before finds its waiting records again.
+        (arrived.join(catalog.select("file_id"), "file_id", "left_anti").select(*waiting.columns)
+         .write.mode("overwrite").parquet(self._path("waiting")))
 
     def schema_of(self, name: str) -> StructType:
         """Declared schema of a curated table (partition column types kept)."""
@@ -142,8 +122,6 @@ class CurationStream:
 
     def start(self, available_now: bool = True) -> StreamingQuery:
         reader = self.spark.readStream.schema(self.record_schema)
-        if self.glob:
-            reader = reader.option("pathGlobFilter", self.glob)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         stream = reader.parquet(self.source_dir)
@@ -159,14 +137,17 @@ class CurationStream:
         query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
+        # Records whose file was catalogued meanwhile don't wait for the next batch.
+        waiting = read_or_empty(self.spark, self._path("waiting"), self.record_schema)
+        if not waiting.join(self.season_files(), "file_id", "left_semi").isEmpty():
+            self.merge_batch(self.spark.createDataFrame([], self.record_schema), -1)
 
     def read(self, name: str = "current") -> DataFrame:
         """A curated table as of now.
 
-        Partitions are only ever replaced, never removed, so a league-season
-        whose latest delivery has brought no rows yet still holds the rows
-        of the delivery it replaces; reads hide them by keeping only rows of
-        league-seasons whose stored file is the latest one.
+        A league-season whose latest delivery has brought no rows yet still
+        holds the rows of the delivery it replaces; reads hide them by keeping
+        only league-seasons whose stored file is the latest one.
         """
         current = read_curated(self.spark, self.store, "current", self.schema_of("current"))
         latest = latest_feed_files(self.season_files())
@@ -179,4 +160,4 @@ class CurationStream:
 
 def read_curated(spark: SparkSession, store: str, name: str, schema: StructType) -> DataFrame:
     """Read one curated table with its declared schema (partition types kept)."""
-    return spark.read.schema(schema).parquet(f"{store.rstrip('/')}/{name}")
+    return read_or_empty(spark, f"{store.rstrip('/')}/{name}", schema)
