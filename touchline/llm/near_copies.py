@@ -28,7 +28,7 @@ from touchline.llm.components import connected_components
 from touchline.llm.tables import WORD, packed, stored
 from touchline.llm.text_batches import mixed, shingles, split_words, text_slices
 
-PIVOT_TURNS = 3
+PIVOT_TURNS = 2
 
 
 class Likeness(NamedTuple):
