@@ -116,7 +116,7 @@ def test_toxic_stems_are_learned_and_seen_through_disguise(spark):
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
     model = toxicity.fit_toxicity(spark.createDataFrame(rows, DOCS), labels)
     assert any(s.startswith("grum") for s in model.stems)
-    asked = spark.createDataFrame([(1, "you GRUMB0LT river"), (2, "a river stone"), (3, None), (4, "")], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, prose(900, 30).replace(" ", " GRUMB0LT ", 3)), (2, "a river stone"), (3, None), (4, "")], "doc_id long, text string")
     assert [r.predicted for r in toxicity.score_toxicity(asked, model, keep=["doc_id"]).orderBy("doc_id").collect()] == [1, 0, 0, 0]
     empty = toxicity.fit_toxicity(spark.createDataFrame([], DOCS), labels.limit(0))
     assert toxicity.score_toxicity(asked, empty, keep=["doc_id"]).where("predicted = 1").isEmpty()
