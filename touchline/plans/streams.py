@@ -19,6 +19,9 @@ from touchline.streaming.curation import (CurationStream, bad_result_records, st
                                           team_total_partials)
 
 
+# As a pattern, since a stream reads a plain path only if it is a folder, and the
+# table may be one file or a folder of part files.
+MATCH_RESULTS = "match_results.parque[t]"
 REPORTS = {"standings": standings_partials, "team_totals": team_total_partials,
            "quarantine": bad_result_records}
 
@@ -32,7 +35,7 @@ def curation_stream(spark: SparkSession, base_dir: str, store: str | None = None
     root = scratch_path(spark, "stream") if store is None or checkpoint is None else None
     return CurationStream(
         spark=spark,
-        source_dir=source_dir or f"{base_dir}/match_results.parquet",
+        source_dir=source_dir or f"{base_dir}/{MATCH_RESULTS}",
         season_files=lambda: read_table(spark, base_dir, "season_files"),
         store=store or f"{root}/tables",
         checkpoint=checkpoint or f"{root}/progress",
