@@ -104,3 +104,27 @@ def test_laws(spark, base):
     assert all(abs(v) < 1e-9 for v in z.first())
     keys = reports.all_matches(spark, base).groupBy("league_id", "season", "row_no").count()
     assert keys.where("count > 1").count() == 0
+
+
+def _plain_silhouette(rows, group):
+    """Mean silhouette with squared distances, from all pairs."""
+    x = np.array([r.features for r in rows])
+    lab = np.array([r[group] for r in rows])
+    d = ((x[:, None, :] - x[None, :, :]) ** 2).sum(-1)
+    scores = []
+    for i, own in enumerate(lab):
+        same = lab == own
+        if same.sum() == 1:
+            scores.append(0.0)
+            continue
+        a = d[i][same].sum() / (same.sum() - 1)
+        b = min(d[i][lab == other].mean() for other in set(lab) - {own})
+        scores.append((b - a) / max(a, b))
+    return np.mean(scores)
+
+
+def test_reported_silhouettes_match_all_pairs(spark, base):
+    for row in reports.kmeans_silhouette(spark, base).collect():
+        teams = getattr(reports, f"cluster_teams_{row.scaling}")(spark, base).collect()
+        assert (row.k, row.n_clusters) == (3, 3)
+        assert row.silhouette == pytest.approx(_plain_silhouette(teams, "prediction"), abs=1e-6)

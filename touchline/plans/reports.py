@@ -293,30 +293,29 @@ def unit_std_team_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return cl.scale_vectors(_team_vectors(spark, base_dir), "unit_std")
 
 
-def cluster_teams(spark: SparkSession, base_dir: str, scaling: str = "minmax", k: int = 3,
-                  seed: int = 1) -> tuple[DataFrame, float | None]:
-    """The whole clustering job: totals, scaling, k-means; with its silhouette.
-
-    Runs the Spark ML pipeline (SQL totals stage, assembler, scaler,
-    k-means) on the team fixtures, refined to a fixed point.
-    """
+def _clustered(spark: SparkSession, base_dir: str, scaling: str, k: int = 3, seed: int = 1) -> DataFrame:
     checkpoint_root(spark)
     fixtures = fx.team_fixtures(_current(spark, base_dir, FIXTURE_COLUMNS), by_league=False)
-    assigned = cl.cluster_fixtures(fixtures, scaling, k=k, seed=seed).checkpoint(eager=True)
+    return cl.cluster_fixtures(fixtures, scaling, k=k, seed=seed).checkpoint(eager=True)
+
+
+def cluster_teams(spark: SparkSession, base_dir: str, scaling: str = "minmax", k: int = 3,
+                  seed: int = 1) -> tuple[DataFrame, float | None]:
+    """The whole clustering job: totals, scaling, k-means refined to a fixed point; with its silhouette."""
+    assigned = _clustered(spark, base_dir, scaling, k, seed)
     return assigned, cl.silhouette(assigned)
 
 
 def cluster_teams_minmax(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cluster_teams(spark, base_dir, "minmax")[0]
+    return _clustered(spark, base_dir, "minmax")
 
 
 def cluster_teams_l1(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cluster_teams(spark, base_dir, "l1")[0]
+    return _clustered(spark, base_dir, "l1")
 
 
 def kmeans_centers(spark: SparkSession, base_dir: str) -> DataFrame:
-    assigned, _ = cluster_teams(spark, base_dir, "l1")
-    return cl.cluster_centers(assigned)
+    return cl.cluster_centers(_clustered(spark, base_dir, "l1"))
 
 
 def kmeans_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
