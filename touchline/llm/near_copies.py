@@ -141,7 +141,7 @@ def link_near_copies(docs: DataFrame, like: Likeness | None = None) -> DataFrame
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
     members = stored(members.join(shared, "bucket"), "near-copy-buckets")
 
-    links = groups = None
+    groups = None
     for turn in range(PIVOT_TURNS + 1):
         open_members = members.withColumn("component", F.col("class_id"))
         if groups is not None:
@@ -165,8 +165,10 @@ def link_near_copies(docs: DataFrame, like: Likeness | None = None) -> DataFrame
                        "near-copy-pairs")
         if pairs.isEmpty():
             break
-        found = _confirmed(pairs, classes, docs, like)
-        links = stored(found if links is None else links.union(found), "near-copy-links")
+        links = _confirmed(pairs, classes, docs, like)
+        if groups is not None:
+            # Links of earlier turns are already told by each class's component.
+            links = links.union(groups.where("node != component"))
         groups = stored(connected_components(links), "near-copy-groups")
 
     named = classes.select("class_id", "n_shingles", "set_a", "set_b", "least_id")
