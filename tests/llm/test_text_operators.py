@@ -4,6 +4,7 @@ All texts here are made up for the tests.
 """
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -12,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from touchline.llm import byte_pairs, chats, hidden_markov, jobs, language, mixing, near_copies, quality, toxicity, url_rules, vector_graph
+from touchline.llm.components import connected_components
 
 WORDS = "river stone cloud market window garden letter bridge silver winter paper music".split()
 DOCS = "doc_id long, text string, lang string, source string"
@@ -182,3 +184,22 @@ def test_snapshots_collapse_into_the_longest_conversation(spark):
     got = chats.render_conversations(spark.createDataFrame(log, "conv_id long, turn long, role string, text string")).collect()
     assert {(r.conv_id, r.n_turns, r.copies, r.text) for r in got} == {
         (1, 2, 2, "<|user|>\nhi\n<|assistant|>\nhello\n"), (4, 1, 1, "<|user|>\n\n"), (5, 1, 1, "<|user|>\nbye\n")}
+
+
+def test_components_of_paths_stars_and_random_links_match_union_find(spark):
+    rng = random.Random(4)
+    links = [(n, n + 1) for n in range(100, 140)] + [(200, n) for n in range(180, 230)] + [(7, 7)]
+    links += [(rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(60)] * 2
+    leader = {}
+
+    def find(node):
+        while leader.setdefault(node, node) != node:
+            node = leader[node]
+        return node
+
+    for a, b in links:
+        low, high = sorted((find(a), find(b)))
+        leader[high] = low
+    linked = {n for a, b in links if a != b for n in (a, b)}
+    got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted((r.node, r.component) for r in got) == sorted((n, find(n)) for n in linked)

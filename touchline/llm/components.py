@@ -18,9 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = stored(links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
                    .where("high > low").distinct(), "components")
-    before = None
-    while (state := edges.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()) != before:
-        before = state
+    while not _only_stars(edges):
         both = edges.union(edges.select("low", "high")).toDF("node", "other")
         least = both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
         up = (both.where("other > node").join(least, "node")
@@ -31,3 +29,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = stored(down.distinct(), "components")
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
         edges.select("low", "low").distinct())
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node is either the centre of its links or has just one, to its centre."""
+    ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("ups"), F.lit(0).alias("downs")).union(
+        edges.select("low", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("ups").alias("ups"), F.max("downs").alias("downs")).where("ups + downs > 1").isEmpty()
