@@ -9,9 +9,12 @@ similarity as closely as as many independent permutations would.
 
 Texts with equal sets are merged first. Sets that agree in a band of
 coordinates share a bucket. A bucket's members aren't all compared with each other:
-they are compared with one pivot, then with further pivots while they still
-belong to different components, and only what is left after that is compared pair by
-pair. Pairs inside a component can't change the result, so none of them is needed.
+they are compared with one pivot, then, while they still belong to different
+components, with a number of pivots that grows with the logarithm of the bucket's
+size, and only what is left after that is compared pair by pair. After the first pivot,
+all word runs are counted that no other component holds: they bound the likeness of a
+text to any other, which rules out most texts that merely share a long passage. Pairs
+inside a component can't change the result, so none of them is needed.
 Each link is confirmed on the full sets.
 """
 
@@ -84,9 +87,8 @@ def _sketched(docs: DataFrame, like: Likeness) -> DataFrame:
         sketches, "doc_id long, text_hash long, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, like: Likeness) -> DataFrame:
-    """The pairs ``a``, ``b`` of classes whose full sets are alike enough."""
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("class_id")
+def _class_sets(wanted: DataFrame, classes: DataFrame, docs: DataFrame, like: Likeness) -> DataFrame:
+    """The full set of each wanted class, sorted, as bytes: ``class_id``, ``held``."""
     sources = classes.join(wanted, "class_id").select("class_id", "source.*")
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     texts = (texts.join(sources.withColumnRenamed("doc_id", "source_id"),
@@ -102,6 +104,11 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, like: Like
                 yield pa.RecordBatch.from_arrays([part.column("class_id"), pa.array(held, pa.binary())],
                                                  names=["class_id", "held"])
 
+    return stored(texts.mapInArrow(sets, "class_id long, held binary"), "near-copy-sets")
+
+
+def _confirmed(pairs: DataFrame, held: DataFrame, like: Likeness) -> DataFrame:
+    """The pairs ``a``, ``b`` of classes whose full sets are alike enough."""
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
@@ -115,11 +122,29 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, like: Like
                 good.append(100 * common >= like.percent * (len(a) + len(b) - common))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    held = stored(texts.mapInArrow(sets, "class_id long, held binary"), "near-copy-sets")
     return (pairs.join(held.toDF("a", "held_a"), "a").join(held.toDF("b", "held_b"), "b")
             .mapInArrow(alike, "a long, b long"))
 
 
+def _linkable(open_classes: DataFrame, held: DataFrame, like: Likeness) -> DataFrame:
+    """Classes that can be like one of another component: ``class_id``, ``total`` and ``common`` word runs.
+
+    A run held by one component only is never in the common part of a pair
+    of components, so ``common`` counts the others.
+    """
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for class_id, one in zip(batch.column("class_id").to_pylist(), batch.column("held"), strict=True):
+                values = np.frombuffer(one.as_buffer(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), class_id)), pa.array(values)], names=["class_id", "run"])
+
+    items = held.mapInArrow(runs, "class_id long, run long").join(open_classes, "class_id")
+    spread = (items.groupBy("run").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+              .where("x < y").select("run", F.lit(1).alias("spread")))
+    return (items.join(spread, "run", "left").groupBy("class_id").agg(F.count("*").alias("total"), F.count("spread").alias("common"))
+            .where(F.col("common") * 100 >= F.col("total") * like.percent))
+
+
 def link_near_copies(docs: DataFrame, like: Likeness | None = None) -> DataFrame:
     """Group the rows of ``docs`` whose texts are near copies, directly or through others.
 
@@ -137,8 +162,9 @@ def link_near_copies(docs: DataFrame, like: Likeness | None = None) -> DataFrame
                      .agg(F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_hash")).alias("source"),
                           F.first("bands").alias("bands"))
                      .withColumn("class_id", F.monotonically_increasing_id()), "near-copy-classes")
-    members = classes.select("class_id", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
+    members = classes.select("class_id", F.col("n_shingles").alias("total"), F.col("n_shingles").alias("common"),
+                             F.explode("bands").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(shared, "bucket"), "near-copy-buckets")
 
     groups = None
@@ -146,26 +172,38 @@ def link_near_copies(docs: DataFrame, like: Likeness | None = None) -> DataFrame
         open_members = members.withColumn("component", F.col("class_id"))
         if groups is not None:
             open_members = members.join(groups, members.class_id == groups.node, "left").select(
-                "bucket", "class_id", F.coalesce("component", "class_id").alias("component"))
+                *members.columns, F.coalesce("component", "class_id").alias("component"))
             mixed_buckets = (open_members.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                              .where("x < y").select("bucket"))
             open_members = open_members.join(mixed_buckets, "bucket")
+        if turn == 1:
+            open_classes = stored(open_members.select("class_id", "component").distinct(), "near-copy-open")
+            held = _class_sets(open_classes.select("class_id"), classes, docs, like)
+            open_members = stored(open_members.drop("total", "common").join(_linkable(open_classes, held, like), "class_id"),
+                                  "near-copy-linkable")
+            members = open_members.drop("component")
+
+        other = F.struct("class_id", "component", "total", "common").alias("other")
         if turn < PIVOT_TURNS:
-            order = F.struct(F.xxhash64("class_id", F.lit(turn)), "class_id", "component")
-            others = open_members.groupBy("bucket").agg(F.min(order).alias("pivot")).select(
-                "bucket", F.col("pivot.class_id").alias("other"), F.col("pivot.component").alias("other_component"))
-            apart = F.col("class_id") != F.col("other")
+            # The first pivot is mostly the same in all buckets of a group; later every bucket draws its own.
+            draw = F.xxhash64("class_id", "bucket") if turn else F.xxhash64("class_id")
+            slot = F.pmod(draw, F.ceil(F.log2("size") / 2)) if turn else F.lit(0)
+            others = (open_members.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct(draw, other)).alias("pivot"))
+                      .select("bucket", "pivot.other"))
+            apart = F.col("component") != F.col("other.component")
         else:
-            others = open_members.select("bucket", F.col("class_id").alias("other"), F.col("component").alias("other_component"))
-            apart = F.col("class_id") < F.col("other")
-        if groups is not None:
-            apart &= F.col("component") != F.col("other_component")
-        pairs = stored(open_members.join(others, "bucket").where(apart)
-                       .select(F.least("class_id", "other").alias("a"), F.greatest("class_id", "other").alias("b")).distinct(),
-                       "near-copy-pairs")
+            others = open_members.select("bucket", other)
+            apart = (F.col("component") != F.col("other.component")) & (F.col("class_id") < F.col("other.class_id"))
+        most = F.least("common", "other.common")
+        likely = most * 100 >= (F.col("total") + F.col("other.total") - most) * like.percent
+        pairs = stored(open_members.join(others, "bucket").where(apart & likely)
+                       .select(F.least("class_id", "other.class_id").alias("a"), F.greatest("class_id", "other.class_id").alias("b"))
+                       .distinct(), "near-copy-pairs")
         if pairs.isEmpty():
-            break
-        links = _confirmed(pairs, classes, docs, like)
+            continue
+        if turn == 0:
+            held = _class_sets(pairs.select("a").union(pairs.select("b")).distinct().toDF("class_id"), classes, docs, like)
+        links = _confirmed(pairs, held, like)
         if groups is not None:
             # Links of earlier turns are already told by each class's component.
             links = links.union(groups.where("node != component"))
