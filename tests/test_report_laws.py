@@ -128,3 +128,19 @@ def test_reported_silhouettes_match_all_pairs(spark, base):
         teams = getattr(reports, f"cluster_teams_{row.scaling}")(spark, base).collect()
         assert (row.k, row.n_clusters) == (3, 3)
         assert row.silhouette == pytest.approx(_plain_silhouette(teams, "prediction"), abs=1e-6)
+
+
+def test_radius_neighbours_of_the_design_rows_match_brute_force(spark, base):
+    rows, names = reports.model_inputs(spark, base)
+    rows = rows.select("league_id", "season", "row_no", "split", "label", *names).toPandas().dropna()
+    points = rows[names].to_numpy(float)
+    train = (rows.split == "train").to_numpy()
+    labels = rows.label.to_numpy()[train]
+    want = {}
+    for key, point in zip(zip(rows.league_id, rows.season, rows.row_no), points):
+        inside = np.sqrt(((points[train] - point) ** 2).sum(axis=1)) <= 2.3
+        n = int(inside.sum())
+        want[key] = (n, int(2 * labels[inside].sum() > n) if n else None)
+    got = {(r.league_id, r.season, r.row_no): (r.n_neighbours, r.prediction)
+           for r in reports.radius_neighbors(spark, base).collect()}
+    assert got == want
