@@ -104,6 +104,24 @@ def test_quality_counts_and_guarantee(spark, odd_docs):
     assert sum(not verdict[i] for i in range(1500)) <= 0.02 * 1500 and not any(verdict[i] for i in range(1500, 1600))
 
 
+def test_few_good_labels_suffice_to_reject_junk(spark):
+    # Junk made up for this test: every tenth word ends in a symbol.
+    junk = [(i, " ".join(w + "#" * (k % 10 == 0) for k, w in enumerate(prose(i, 60).split())), "en", "a") for i in range(300, 340)]
+    docs = spark.createDataFrame([(i, prose(i, 60), "en", "a") for i in range(300)] + junk, DOCS)
+    labels = spark.createDataFrame([(i, int(i < 300)) for i in range(320)], "doc_id long, quality int")
+    kept = [r.doc_id for r in quality.judge_quality(docs, labels).where("kept").collect()]
+    assert max(kept) < 300 and len(kept) >= 0.98 * 300
+
+
+def test_used_up_documents_follow_the_binomial_test(spark):
+    from math import comb
+
+    rows = spark.createDataFrame([(n,) for n in (0, 193, 194, 321, 2076)], "n long")
+    for n, k in rows.select("n", quality.most_used(rows.n, 0.02, 0.02)).collect():
+        below = [sum(comb(n, j) * 0.02 ** j * 0.98 ** (n - j) for j in range(m)) for m in (k, k + 1)]
+        assert below[0] <= 0.02 < below[1]
+
+
 def test_binomial_tail_is_exact(spark):
     from math import comb
 

@@ -1,13 +1,15 @@
 """Quality rules whose cutoffs keep a guaranteed share of good documents.
 
 Fixed rules drop texts that are too short or mostly repetition. Beyond them,
-four measures (word length, symbols, repeated lines, repeated phrases) reject
+four measures (symbols, repeated lines, repeated phrases, word length) reject
 documents above a cutoff. Cutoffs are learned from labelled documents for each
-stratum, such as a language: on a fixed grid, from lenient to strict, a cutoff is
-accepted while an exact binomial test shows that it rejects fewer good documents
-than allowed. The error level is divided by the number of strata and measures,
-so all guarantees hold together. Strata with too few labelled documents for any
-guarantee reject nothing beyond the fixed rules.
+stratum, such as a language. An exact binomial test says how many of a stratum's
+good labelled documents all measures together may use up. In a fixed order, each
+measure is tightened from lenient to strict until its share of them is used up;
+what it leaves goes to the next. The choice looks only at good documents already
+used up, so one test covers all measures, and the error level is divided by the
+number of strata alone. Strata with too few labelled documents for any guarantee
+reject nothing beyond the fixed rules.
 """
 
 from __future__ import annotations
@@ -22,9 +24,12 @@ SEPARATORS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: Grid steps of the cutoffs for each measure; every grid has GRID steps.
-MEASURES = {"word_length": 0.1, "symbol_rate": 0.01, "dup_line_share": 0.005, "repeat_share": 0.005}
+#: Grid steps of the cutoffs for each measure; every grid has GRID steps. Symbols come
+#: first, as no fixed rule looks at them: few labels may not suffice for all measures.
+MEASURES = {"symbol_rate": 0.01, "dup_line_share": 0.005, "repeat_share": 0.005, "word_length": 0.1}
 GRID = 200
+#: Values this little above a cutoff are kept; it takes up rounding.
+MARGIN = 1e-9
 
 
 def _let(value: Column, body) -> Column:
@@ -100,33 +105,48 @@ def binomial_tail(count: Column, total: Column, rate: float) -> Column:
     return F.when(count < total * rate, tail).otherwise(1.0)
 
 
+def most_used(total: Column, rate: float, level: float) -> Column:
+    """The largest k with P(X < k) <= level for X ~ Binomial(total, rate), found by bisection."""
+    def halve(s: Column, _: Column) -> Column:
+        middle = F.floor((s["low"] + s["high"]) / 2)
+        fits = binomial_tail(middle - 1, total, rate) <= level
+        return F.when(s["high"] - s["low"] <= 1, s).when(fits, F.struct(middle.alias("low"), s["high"].alias("high"))).otherwise(
+            F.struct(s["low"].alias("low"), middle.alias("high")))
+
+    ends = F.struct(F.lit(0).cast("long").alias("low"), (F.ceil(total * rate) + 1).alias("high"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(64)), ends, halve, lambda s: s["low"])
+
+
+def _steps() -> dict[str, Column]:
+    """For each measure, the lowest grid step that keeps a document."""
+    return {m: F.least(F.ceil((v - MARGIN) / MEASURES[m]), F.lit(GRID + 1)) for m, v in _measures().items()}
+
+
 def learn_cutoffs(counts: DataFrame, labels: DataFrame, stratum: str, max_false_rejects: float, error: float) -> DataFrame:
-    """The strictest accepted cutoff for each stratum and measure: ``stratum``, ``measure``, ``cutoff``.
+    """The strictest accepted grid step of each measure, null for none: ``stratum`` and a column for each measure.
 
     ``labels`` marks good documents with ``quality`` 1. At most
     ``max_false_rejects`` of a stratum's good documents are rejected by all
     measures together, except with probability ``error`` for any stratum.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    values = F.array(*(F.struct(F.lit(m).alias("measure"), F.least(F.ceil(v / MEASURES[m]), F.lit(GRID + 1)).alias("step"))
-                       for m, v in _measures().items()))
+    values = F.array(*(F.struct(F.lit(m).alias("measure"), step.alias("step")) for m, step in _steps().items()))
     histogram = (counts.join(good, "doc_id").select(F.col(stratum).alias("stratum"), F.explode(values).alias("value"))
                  .groupBy("stratum", "value.measure", "value.step").count())
     above = Window.partitionBy("stratum", "measure").orderBy(F.col("step").desc())
-    group = Window.partitionBy("stratum", "measure")
     strata = counts.select(F.coalesce(F.countDistinct(stratum), F.lit(0)) + 1).first()[0]
-    level = error / (strata * len(MEASURES))
-    # A grid step holds the values above the step before it, so its cutoff is the step before it.
-    tested = (histogram.withColumn("total", F.sum("count").over(group)).withColumn("rejected", F.sum("count").over(above))
-              .withColumn("chance", binomial_tail(F.col("rejected"), F.col("total"), max_false_rejects / len(MEASURES)))
-              .withColumn("none", F.pow(F.lit(1 - max_false_rejects / len(MEASURES)), F.col("total")) <= level))
-    # Else the highest good value is the cutoff: nothing good is rejected, if it lies on the grid.
-    strictest = F.coalesce(F.min(F.when(F.col("chance") <= level, F.col("step") - 1)),
-                           F.when(F.max("step") <= GRID, F.max("step")))
-    return (tested.where("none").groupBy("stratum", "measure").agg(strictest.alias("step"))
-            .select("stratum", "measure", F.element_at(
-                F.create_map(*(x for m, s in MEASURES.items() for x in (F.lit(m), F.col("step") * F.lit(s)))),
-                F.col("measure")).alias("cutoff")))
+    limits = (histogram.withColumn("reached", F.sum("count").over(above))
+              .groupBy("stratum", "measure").agg(F.sum("count").alias("total"), F.collect_list(F.struct("step", "reached")).alias("steps"))
+              .groupBy("stratum").agg(F.max("total").alias("total"), F.map_from_entries(F.collect_list(F.struct("measure", "steps"))).alias("steps"))
+              .withColumn("left", most_used(F.col("total"), max_false_rejects, error / strata)))
+    for others, measure in zip(range(len(MEASURES), 0, -1), MEASURES, strict=True):
+        share, steps = F.ceil(F.col("left") / others), F.element_at("steps", F.lit(measure))
+        # Good documents above zero. If they are fewer than the share, even the strictest step is accepted.
+        positive = F.coalesce(F.array_max(F.transform(F.filter(steps, lambda s: s["step"] > 0), lambda s: s["reached"])), F.lit(0))
+        last = F.array_max(F.filter(steps, lambda s, share=share: s["reached"] >= share))["step"]
+        step = F.when(positive < share, 0).when((share > 0) & (last <= GRID), last)
+        limits = limits.withColumns({measure: step, "left": F.col("left") - F.least(positive, share)})
+    return limits.select("stratum", *MEASURES)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, *, stratum: str = "lang", max_false_rejects: float = 0.02,
@@ -140,12 +160,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, *, stratum: str = "lang",
     keep = keep or ["doc_id"]
     counts = stored(text_counts(docs, list(dict.fromkeys([*keep, "doc_id", stratum]))), "quality-counts")
     limits = learn_cutoffs(counts, labels, stratum, max_false_rejects, error)
-    limits = limits.groupBy(F.col("stratum").alias("limit_stratum")).agg(
-        F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("limits"))
+    limits = limits.select(F.col("stratum").alias("limit_stratum"), F.struct(*MEASURES).alias("limits"))
     judged = counts.join(limits, F.col(stratum).eqNullSafe(F.col("limit_stratum")), "left")
-    # A value exactly on the cutoff is kept; the margin takes up rounding.
-    over = reduce(lambda a, b: a | b, (
-        F.coalesce(value > F.element_at("limits", F.lit(m)) + 1e-9, F.lit(False)) for m, value in _measures().items()))
+    over = reduce(lambda a, b: a | b, (F.coalesce(step > F.col("limits")[m], F.lit(False)) for m, step in _steps().items()))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return judged.select(*keep, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & ~over).alias("kept"))
