@@ -113,6 +113,15 @@ def test_few_good_labels_suffice_to_reject_junk(spark):
     assert max(kept) < 300 and len(kept) >= 0.98 * 300
 
 
+def test_no_good_document_is_rejected_where_that_catches_no_junk(spark):
+    # Junk made up for this test holds symbols; some good texts repeat a line.
+    good = [(i, prose(i, 60) + "\nsame line" * (2 + i % 7 if i % 100 == 0 else 0), "en", "a") for i in range(1500)]
+    junk = [(i, prose(i, 60).replace(" ", "# "), "en", "a") for i in range(1500, 1550)]
+    docs = spark.createDataFrame(good + junk, DOCS)
+    labels = spark.createDataFrame([(i, int(i < 1500)) for i in range(1550)], "doc_id long, quality int")
+    assert {r.doc_id for r in quality.judge_quality(docs, labels).where("kept").collect()} == set(range(1500))
+
+
 def test_used_up_documents_follow_the_binomial_test(spark):
     from math import comb
 

@@ -10,6 +10,9 @@ what it leaves goes to the next. The choice looks only at good documents already
 used up, so one test covers all measures, and the error level is divided by the
 number of strata alone. Strata with too few labelled documents for any guarantee
 reject nothing beyond the fixed rules.
+
+Where a stratum has documents labelled bad, its cutoffs are then relaxed as far
+as they still catch the same ones, so no good document is lost for nothing.
 """
 
 from __future__ import annotations
@@ -149,6 +152,28 @@ def learn_cutoffs(counts: DataFrame, labels: DataFrame, stratum: str, max_false_
     return limits.select("stratum", *MEASURES)
 
 
+def relax_cutoffs(limits: DataFrame, counts: DataFrame, labels: DataFrame, stratum: str) -> DataFrame:
+    """The most lenient ``limits`` that catch the same documents with ``quality`` 0.
+
+    Documents that fail the fixed rules need no cutoff, and each other one only
+    that of the first measure that catches it. Strata without any bad label
+    keep their cutoffs.
+    """
+    bad = labels.where("quality = 0").select("doc_id").distinct()
+    found = (counts.join(bad, "doc_id").select(F.col(stratum).alias("bad_stratum"), _fails_fixed_rules().alias("failed"),
+                                               F.struct(*(step.alias(m) for m, step in _steps().items())).alias("steps"))
+             .join(limits, F.col("bad_stratum").eqNullSafe(F.col("stratum"))))
+    first = F.coalesce(*(F.when(~F.col("failed") & (F.col("steps")[m] > F.col(m)), F.lit(m)) for m in MEASURES))
+    needed = found.withColumn("first", first).groupBy("bad_stratum").agg(
+        *(F.min(F.when(F.col("first") == m, F.col("steps")[m] - 1)).alias(f"needed_{m}") for m in MEASURES), F.lit(True).alias("known"))
+    return (limits.join(needed, F.col("stratum").eqNullSafe(F.col("bad_stratum")), "left")
+            .select("stratum", *(F.when(F.col("known"), F.col(f"needed_{m}")).otherwise(F.col(m)).alias(m) for m in MEASURES)))
+
+
+def _fails_fixed_rules() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, *, stratum: str = "lang", max_false_rejects: float = 0.02,
                   error: float = 0.1, keep: list[str] | None = None) -> DataFrame:
     """Judge every row of ``docs``: its counts, ``base_failed`` and ``kept``.
@@ -159,10 +184,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame, *, stratum: str = "lang",
     """
     keep = keep or ["doc_id"]
     counts = stored(text_counts(docs, list(dict.fromkeys([*keep, "doc_id", stratum]))), "quality-counts")
-    limits = learn_cutoffs(counts, labels, stratum, max_false_rejects, error)
+    limits = stored(learn_cutoffs(counts, labels, stratum, max_false_rejects, error), "quality-limits")
+    limits = relax_cutoffs(limits, counts, labels, stratum)
     limits = limits.select(F.col("stratum").alias("limit_stratum"), F.struct(*MEASURES).alias("limits"))
     judged = counts.join(limits, F.col(stratum).eqNullSafe(F.col("limit_stratum")), "left")
     over = reduce(lambda a, b: a | b, (F.coalesce(step > F.col("limits")[m], F.lit(False)) for m, step in _steps().items()))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    failed = _fails_fixed_rules()
     return judged.select(*keep, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & ~over).alias("kept"))
