@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token counts and digests of all documents."""
-    return byte_pairs.encode_documents(docs, jobs.read_tokenizer())
+    """Token ids of all documents, with their counts and digests."""
+    return byte_pairs.encode_documents(docs, jobs.read_tokenizer(), keep_tokens=True).drop("decoded")
 
 
 STAGES = [

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from touchline.llm import byte_pairs, chats, hidden_markov, jobs, language, mixing, near_copies, quality, toxicity, url_rules, vector_graph
 from touchline.llm.components import connected_components
 
@@ -43,6 +44,13 @@ def test_encoding_agrees_with_the_tokenizer_and_decodes_exactly(odd_docs):
     assert byte_pairs.encode_documents(odd_docs.limit(0), jobs.read_tokenizer()).isEmpty()
 
 
+def test_corpus_ends_as_token_ids(odd_docs, spark):
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE))
+    got = corpus_pipeline.encode(spark, odd_docs, "").collect()
+    want = Counter((r.doc_id, tuple(plain.encode(r.text or "", add_special_tokens=False).ids)) for r in odd_docs.collect())
+    assert Counter((r.doc_id, tuple(r.ids)) for r in got) == want
+
+
 def test_shared_chunks_are_encoded_once():
     coder = byte_pairs.ChunkEncoder(byte_pairs.load_encoding(jobs.read_tokenizer()))
     text = prose(4, 3000).encode()
