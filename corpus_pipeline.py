@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, folder)``, works on all that the stage before kept, and
 returns a table that is written as Parquet before the next one starts. All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``; from the mix on, ``mix_position``
+gives the order in which to train.
 """
 
 from __future__ import annotations
@@ -31,13 +32,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of all sources takes them."""
+    """Documents as often as the mix of all sources takes them, in its order."""
     return mixing.repeat_by_mix(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of all documents, with their counts and digests."""
-    return byte_pairs.encode_documents(docs, jobs.read_tokenizer(), keep_tokens=True).drop("decoded")
+    """Token ids of all documents, with their counts, digests and positions in the mix."""
+    return byte_pairs.encode_documents(docs, jobs.read_tokenizer(), keep_tokens=True, keep=["doc_id", "mix_position"]).drop("decoded")
 
 
 STAGES = [

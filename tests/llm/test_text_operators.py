@@ -46,9 +46,10 @@ def test_encoding_agrees_with_the_tokenizer_and_decodes_exactly(odd_docs):
 
 def test_corpus_ends_as_token_ids(odd_docs, spark):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE))
-    got = corpus_pipeline.encode(spark, odd_docs, "").collect()
-    want = Counter((r.doc_id, tuple(plain.encode(r.text or "", add_special_tokens=False).ids)) for r in odd_docs.collect())
-    assert Counter((r.doc_id, tuple(r.ids)) for r in got) == want
+    docs = odd_docs.selectExpr("*", "length(text) AS mix_position")
+    got = corpus_pipeline.encode(spark, docs, "").collect()
+    want = Counter((r.doc_id, r.mix_position, tuple(plain.encode(r.text or "", add_special_tokens=False).ids)) for r in docs.collect())
+    assert Counter((r.doc_id, r.mix_position, tuple(r.ids)) for r in got) == want
 
 
 def test_shared_chunks_are_encoded_once():
@@ -83,6 +84,23 @@ def test_mix_meets_targets_within_limits(odd_docs):
     assert mixing.mix_documents(odd_docs.limit(0)).isEmpty()
 
 
+def test_mixed_corpus_interleaves_sources_and_copies(spark, odd_docs):
+    docs = spark.createDataFrame([(i, prose(i, 50), "en", "abc"[i % 3]) for i in range(300)], DOCS)
+    mixed = mixing.repeat_by_mix(docs, block_words=50).collect()
+    assert [r.mix_position for r in mixed] == sorted({r.mix_position for r in mixed}) and len(mixed) == 300
+    # Weights are 1, 2 and 3, so any 60 documents in a row hold about 10, 20 and 30 of the sources.
+    for start in range(0, 240, 20):
+        part = Counter(r.source for r in mixed[start:start + 60])
+        assert all(abs(part[s] - n) <= 3 for s, n in (("a", 10), ("b", 20), ("c", 30)))
+    places = {}
+    for n, r in enumerate(mixed):
+        places.setdefault(r.doc_id, []).append(n)
+    assert max(map(len, places.values())) == 2 and all(b - a > 100 for a, b in (p for p in places.values() if len(p) == 2))
+    taken = mixing.mix_documents(odd_docs, block_words=64).toPandas()
+    want = sum(round(t / s) for t, s in zip(taken.taken, taken["size"], strict=True) if s)
+    assert mixing.repeat_by_mix(odd_docs, block_words=64).count() == want
+
+
 def test_near_copies_keep_one_of_each_group(odd_docs):
     got = {(r.doc_id, r.component_id) for r in near_copies.link_near_copies(odd_docs).collect()}
     assert got == {(1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (6, 6), (7, 7), (None, None), (8, 8), (9, 9), (10, 10), (11, 4)}

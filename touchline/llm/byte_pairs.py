@@ -156,17 +156,19 @@ class ChunkEncoder:
         return np.concatenate(pieces)
 
 
-def encode_documents(docs: DataFrame, definition: str, *, keep_tokens: bool = False) -> DataFrame:
+def encode_documents(docs: DataFrame, definition: str, *, keep_tokens: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Encode and decode the ``text`` of every row with the tokenizer of a JSON definition.
 
     Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the ids as
     little-endian 32-bit integers) and ``decoded_sha256`` (of the decoded text
-    as UTF-8), and with ``keep_tokens`` also ``ids`` and ``decoded``. Other
-    columns are left out. Repeated rows stay as often as they are given.
+    as UTF-8), and with ``keep_tokens`` also ``ids`` and ``decoded``. ``keep``
+    names the columns of ``docs`` to return besides, ``doc_id`` by default.
+    Repeated rows stay as often as they are given.
     """
+    keep = keep or ["doc_id"]
     spark = docs.sparkSession
     encoding = spark.sparkContext.broadcast(definition)
-    fields = [StructField("doc_id", docs.schema["doc_id"].dataType), StructField("n_tokens", LongType()),
+    fields = [*(StructField(c, docs.schema[c].dataType) for c in keep), StructField("n_tokens", LongType()),
               StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())]
     if keep_tokens:
         fields += [StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())]
@@ -176,14 +178,14 @@ def encode_documents(docs: DataFrame, definition: str, *, keep_tokens: bool = Fa
             for part in text_slices(batch):
                 anchors, cuts = _chunked(part.column("text"))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(anchors), pa.array(cuts, pa.binary())],
-                                                 names=["doc_id", "text", "anchor", "cuts"])
+                                                 names=[*keep, "text", "anchor", "cuts"])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = ChunkEncoder(load_encoding(encoding.value))
         for batch in batches:
             for part in text_slices(batch):
                 raw, bounds = text_bytes(part.column("text"))
-                rows: dict[str, list] = {f.name: [] for f in fields[1:]}
+                rows: dict[str, list] = {f.name: [] for f in fields[len(keep):]}
                 for i, cuts in enumerate(part.column("cuts")):
                     ids = coder.encode(raw[bounds[i]:bounds[i + 1]].tobytes(), np.frombuffer(cuts.as_py(), np.int32))
                     decoded = coder.encoding.decode_bytes(ids.tolist())
@@ -195,10 +197,10 @@ def encode_documents(docs: DataFrame, definition: str, *, keep_tokens: bool = Fa
                         rows["decoded"].append(decoded.decode("utf-8", errors="replace"))
                 kinds = {"ids": pa.list_(pa.int32()), "n_tokens": pa.int64()}
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), *(pa.array(v, kinds.get(k, pa.string())) for k, v in rows.items())],
+                    [*(part.column(c) for c in keep), *(pa.array(v, kinds.get(k, pa.string())) for k, v in rows.items())],
                     names=[f.name for f in fields])
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(*keep, F.coalesce("text", F.lit("")).alias("text"))
     gathered = texts.mapInArrow(anchored, StructType([
         *texts.schema.fields, StructField("anchor", LongType()), StructField("cuts", BinaryType())]))
     return (gathered.hint("rebalance", F.col("anchor")).drop("anchor")

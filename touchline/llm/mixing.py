@@ -6,6 +6,9 @@ gets the point ``frac((i + 1/2) * golden ratio)``, and the source whose share of
 the unit interval holds that point. Any stretch of the schedule then holds every
 source close to its share. The n-th slot of a source takes its n-th block;
 sources that are to give more than they have start again from their first block.
+
+A position in the mix counts words, with ``block_words`` for every slot. Each copy
+of a document stands where its first word does.
 """
 
 from __future__ import annotations
@@ -85,7 +88,8 @@ def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     missing = (quotas.join(given, "source_no", "left").withColumn("given", F.coalesce("count", F.lit(0)))
                .where("given < quota")
                .select("source_no", F.explode(F.sequence("given", F.col("quota") - 1)).alias("rank"))
-               .select((F.col("rank") + total).alias("slot"), "source_no", "rank"))
+               .withColumn("late", F.row_number().over(Window.orderBy("rank", "source_no")) - 1)
+               .select((F.col("late") + total).alias("slot"), "source_no", "rank"))
     start = F.col("block") * block_words
     end = F.when(F.col("epoch") < F.col("epochs"), size).otherwise(F.col("rest"))
     return (ranked.unionByName(missing).join(quotas, "source_no").where("rank < quota")
@@ -94,16 +98,27 @@ def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
                     F.least(start + block_words, end).alias("stop")))
 
 
-def mix_documents(docs: DataFrame, *, weight=cycling_weight, max_repeats: int = MAX_REPEATS,
-                  block_words: int = BLOCK_WORDS, seed: int = 1) -> DataFrame:
+def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """How many words the mix takes from each document of ``docs``.
 
     Returns ``doc_id``, ``size`` (words; 0 for null texts), ``source_size``,
-    ``target`` (of its source) and ``taken``, with one row for each row given.
+    ``target`` (of its source), ``taken`` and ``positions`` (where in the mix each
+    copy begins, also one that is cut short), with one row for each row given.
     Documents without words give nothing. The order within a source depends on
-    ``doc_id``, text and ``seed`` alone, so reruns agree.
+    ``doc_id``, text and ``seed`` alone, so reruns agree. ``options`` are those of
+    ``place_documents``.
     """
-    sized = docs.select("doc_id", "source", F.xxhash64("doc_id", "text", F.lit(seed)).alias("place"),
+    return place_documents(docs, **options).drop("source", "place")
+
+
+def _place(seed: int) -> Column:
+    return F.xxhash64("doc_id", "text", F.lit(seed))
+
+
+def place_documents(docs: DataFrame, *, weight=cycling_weight, max_repeats: int = MAX_REPEATS,
+                    block_words: int = BLOCK_WORDS, seed: int = 1) -> DataFrame:
+    """``mix_documents`` with each row's ``source`` and ``place``, the hash that orders the source."""
+    sized = docs.select("doc_id", "source", _place(seed).alias("place"),
                         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     sized = stored(sized, "mix-sizes")
     targets = stored(source_targets(sized, weight, max_repeats), "mix-targets")
@@ -111,35 +126,42 @@ def mix_documents(docs: DataFrame, *, weight=cycling_weight, max_repeats: int =
 
     parts = max(1, int(sized.count() ** 0.5))
     width = 2 ** 64 // parts + 1
-    numbered = sized.join(targets, sized.source.eqNullSafe(targets.source)).drop("source")
+    numbered = sized.join(targets, sized.source.eqNullSafe(targets.source)).drop(targets.source)
     numbered = numbered.withColumn("part", F.floor((F.col("place").cast("double") + 2.0 ** 63) / F.lit(float(width))))
     laid = running_total(numbered, ["source_no"], "part", ["place", "size"], "size", "begin")
-    laid = stored(laid.select("doc_id", "size", "source_no", "source_size", "target", "begin"), "mix-stream")
+    laid = stored(laid.select("doc_id", "source", "place", "size", "source_no", "source_size", "target", "begin"), "mix-stream")
     pieces = laid.where("size > 0").select("source_no", "begin", "size", F.explode(F.sequence(
         F.floor(F.col("begin") / block_words), F.floor((F.col("begin") + F.col("size") - 1) / block_words))).alias("block"))
     overlap = F.least(F.col("stop"), F.col("begin") + F.col("size")) - F.greatest("start", "begin")
+    # Only the block that holds a document's first word says where a copy begins.
+    first = (F.col("block") == F.floor(F.col("begin") / block_words)) & (overlap > 0)
+    position = F.col("slot") * block_words + F.col("begin") % block_words
     taken = (pieces.join(slots, ["source_no", "block"]).groupBy("source_no", "begin")
-             .agg(F.sum(F.greatest(overlap, F.lit(0))).alias("taken")))
+             .agg(F.sum(F.greatest(overlap, F.lit(0))).alias("taken"),
+                  F.sort_array(F.collect_list(F.when(first, position))).alias("positions")))
     # Documents without words share their place with the next document, but take nothing.
     return (laid.join(taken, ["source_no", "begin"], "left")
-            .select("doc_id", "size", "source_size", "target",
-                    F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long").alias("taken")))
+            .select("doc_id", "source", "place", "size", "source_size", "target",
+                    F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long").alias("taken"),
+                    F.when(F.col("size") > 0, F.coalesce("positions", F.array())).otherwise(F.array()).alias("positions")))
 
 
-def repeat_by_mix(docs: DataFrame, **options) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as the mix takes it whole.
+def repeat_by_mix(docs: DataFrame, *, seed: int = 1, **options) -> DataFrame:
+    """The mixed corpus in its order: each row of ``docs`` as often as the mix takes it whole.
 
-    A document that the end of its source's share cuts counts if at least half
-    of it is taken. Documents without words are left out.
+    ``mix_position`` is added and says where in the mix a copy begins. A document
+    that the end of its source's share cuts counts if at least half of it is
+    taken. Documents without words are left out.
     """
-    mix = mix_documents(docs, **options).where("size > 0")
-    copies = (mix.withColumn("copies", F.round(F.col("taken") / F.col("size")).cast("int"))
-              .groupBy("doc_id", "size").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
-              .withColumnsRenamed({"doc_id": "mixed_id", "size": "mixed_size"}))
-    size = F.regexp_count("text", F.lit(WORD))
-    every = F.xxhash64("doc_id", "text") % F.col("rows")
-    times = F.floor(F.col("copies") / F.col("rows")) + (F.abs(every) < F.col("copies") % F.col("rows")).cast("int")
-    rows = packed(docs, "doc_id", "text")
-    return (rows.join(copies, rows.doc_id.eqNullSafe(F.col("mixed_id")) & (size == F.col("mixed_size")))
-            .withColumn("copy", F.explode(F.array_repeat(F.lit(1), times.cast("int"))))
-            .select("document.*"))
+    mix = place_documents(docs, seed=seed, **options).where("size > 0")
+    # Equal rows share their place: the n-th of them gets the n-th list of positions.
+    copies = (mix.withColumn("copies", F.slice("positions", 1, F.round(F.col("taken") / F.col("size")).cast("int")))
+              .groupBy("doc_id", "source", "place").agg(F.sort_array(F.collect_list("copies")).alias("copies"))
+              .withColumnsRenamed({"doc_id": "mixed_id", "source": "mixed_source", "place": "mixed_place"}))
+    rows = packed(docs.drop("mix_position"), "doc_id", "source", "text").select("document", "doc_id", "source", _place(seed).alias("place"))
+    equal = Window.partitionBy("mixed_place", "mixed_id", "mixed_source").orderBy("mixed_place")
+    return (rows.join(copies, (F.col("place") == F.col("mixed_place")) & rows.doc_id.eqNullSafe(F.col("mixed_id"))
+                      & rows.source.eqNullSafe(F.col("mixed_source")))
+            .withColumn("own", F.get("copies", F.row_number().over(equal) - 1))
+            .select("document", F.explode("own").alias("mix_position"))
+            .select("document.*", "mix_position").orderBy("mix_position"))
