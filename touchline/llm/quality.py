@@ -146,7 +146,7 @@ def learn_cutoffs(counts: DataFrame, labels: DataFrame, stratum: str, max_false_
         share, steps = F.ceil(F.col("left") / others), F.element_at("steps", F.lit(measure))
         # Good documents above zero. If they are fewer than the share, even the strictest step is accepted.
         positive = F.coalesce(F.array_max(F.transform(F.filter(steps, lambda s: s["step"] > 0), lambda s: s["reached"])), F.lit(0))
-        last = F.array_max(F.filter(steps, lambda s, share=share: s["reached"] >= share))["step"]
+        last = F.array_max(F.filter(steps, lambda s: s["reached"] >= share))["step"]
         step = F.when(positive < share, 0).when((share > 0) & (last <= GRID), last)
         limits = limits.withColumns({measure: step, "left": F.col("left") - F.least(positive, share)})
     return limits.select("stratum", *MEASURES)
