@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from touchline.llm import byte_pairs, chats, hidden_markov, language, mixing, near_copies, quality, toxicity, url_rules, vector_graph
+from touchline.llm import byte_pairs, chats, common_lines, hidden_markov, language, mixing, near_copies, quality, toxicity, url_rules, vector_graph
 from touchline.llm.tables import fold_of
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -51,6 +51,12 @@ def link_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return near_copies.link_near_copies(_table(spark, folder, "documents"), like).drop("text_hash", "group")
 
 
+def drop_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Line counts and the digest of every document without the lines that ten or more share."""
+    found = common_lines.drop_common_lines(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def detect_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from four fifths of them."""
     docs = _table(spark, folder, "documents")
