@@ -11,9 +11,10 @@ Texts with equal sets are merged first. Sets that agree in a band of
 coordinates share a bucket. A bucket's members aren't all compared with each other:
 they are compared with one pivot, then, while they still belong to different
 components, with a number of pivots that grows with the logarithm of the bucket's
-size, and only what is left after that is compared pair by pair. After the first pivot,
-all word runs are counted that no other component holds: they bound the likeness of a
-text to any other, which rules out most texts that merely share a long passage. Pairs
+size. After the first pivot, all word runs are counted that no other component holds:
+they bound the likeness of a text to any other, which rules out most texts that merely
+share a long passage. What is left in different components after the pivots is joined on
+the rarest word runs of each text, one of which any two near copies share. Pairs
 inside a component can't change the result, so none of them is needed.
 Each link is confirmed on the full sets.
 """
@@ -25,7 +26,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from touchline.llm.components import connected_components
 from touchline.llm.tables import WORD, packed, stored
@@ -126,25 +127,55 @@ def _confirmed(pairs: DataFrame, held: DataFrame, like: Likeness) -> DataFrame:
             .mapInArrow(alike, "a long, b long"))
 
 
-def _linkable(open_classes: DataFrame, held: DataFrame, like: Likeness) -> DataFrame:
-    """Classes that can be like one of another component: ``class_id``, ``total`` and ``common`` word runs.
-
-    A run held by one component only is never in the common part of a pair
-    of components, so ``common`` counts the others.
-    """
+def _runs(held: DataFrame, classes: DataFrame) -> DataFrame:
+    """Every word run of the given classes, with their columns: ``class_id``, ``run``, ..."""
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for class_id, one in zip(batch.column("class_id").to_pylist(), batch.column("held"), strict=True):
                 values = np.frombuffer(one.as_buffer(), np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), class_id)), pa.array(values)], names=["class_id", "run"])
 
-    items = held.mapInArrow(runs, "class_id long, run long").join(open_classes, "class_id")
+    return held.join(classes.select("class_id"), "class_id", "left_semi").mapInArrow(runs, "class_id long, run long").join(classes, "class_id")
+
+
+def _linkable(open_classes: DataFrame, held: DataFrame, like: Likeness) -> DataFrame:
+    """Classes that can be like one of another component: ``class_id``, ``total`` and ``common`` word runs.
+
+    A run held by one component only is never in the common part of a pair
+    of components, so ``common`` counts the others.
+    """
+    items = _runs(held, open_classes)
     spread = (items.groupBy("run").agg(F.min("component").alias("x"), F.max("component").alias("y"))
               .where("x < y").select("run", F.lit(1).alias("spread")))
     return (items.join(spread, "run", "left").groupBy("class_id").agg(F.count("*").alias("total"), F.count("spread").alias("common"))
             .where(F.col("common") * 100 >= F.col("total") * like.percent))
 
 
+def _rare_run_pairs(open_classes: DataFrame, held: DataFrame, like: Likeness) -> DataFrame:
+    """Pairs of classes in different components that share one of their rarest word runs.
+
+    With all runs in one order, the first run that two sets have in common leaves room before
+    it only for runs that the other one lacks. If their likeness reaches the limit, these are few,
+    in the smaller set even fewer. The order starts with the runs that the fewest components hold,
+    so sets that merely share a widespread passage don't meet.
+    """
+    items = _runs(held, open_classes)
+    spread = items.groupBy("run", "component").agg(F.count("*").alias("classes")).groupBy("run").agg(
+        F.count("*").alias("components"), F.sum("classes").alias("classes"))
+    rarest = Window.partitionBy("class_id").orderBy("components", "classes", "run")
+    missing = F.col("total") * (100 - like.percent)
+    first = stored(items.join(spread, "run").withColumn("place", F.row_number().over(rarest))
+                   .where((F.col("components") > 1) & (F.col("place") <= F.floor(missing / 100) + 1))
+                   .select("run", "class_id", "component", "total", "place"), "near-copy-rare-runs")
+    other = first.toDF("run", "other_id", "other_component", "other_total", "other_place")
+    most = F.least(F.col("total") - F.col("place"), F.col("other_total") - F.col("other_place")) + 1
+    return (first.where(F.col("place") <= F.floor(missing / (100 + like.percent)) + 1).join(other, "run")
+            .where((F.col("component") != F.col("other_component"))
+                   & (F.struct("total", "class_id") < F.struct(F.col("other_total").alias("total"), F.col("other_id").alias("class_id")))
+                   & (most * 100 >= (F.col("total") + F.col("other_total") - most) * like.percent))
+            .select(F.least("class_id", "other_id").alias("a"), F.greatest("class_id", "other_id").alias("b")).distinct())
+
+
 def link_near_copies(docs: DataFrame, like: Likeness | None = None) -> DataFrame:
     """Group the rows of ``docs`` whose texts are near copies, directly or through others.
 
@@ -183,22 +214,20 @@ def link_near_copies(docs: DataFrame, like: Likeness | None = None) -> DataFrame
                                   "near-copy-linkable")
             members = open_members.drop("component")
 
-        other = F.struct("class_id", "component", "total", "common").alias("other")
         if turn < PIVOT_TURNS:
             # The first pivot is mostly the same in all buckets of a group; later every bucket draws its own.
             draw = F.xxhash64("class_id", "bucket") if turn else F.xxhash64("class_id")
             slot = F.pmod(draw, F.ceil(F.log2("size") / 2)) if turn else F.lit(0)
+            other = F.struct("class_id", "component", "total", "common").alias("other")
             others = (open_members.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct(draw, other)).alias("pivot"))
                       .select("bucket", "pivot.other"))
-            apart = F.col("component") != F.col("other.component")
+            most = F.least("common", "other.common")
+            likely = most * 100 >= (F.col("total") + F.col("other.total") - most) * like.percent
+            pairs = (open_members.join(others, "bucket").where((F.col("component") != F.col("other.component")) & likely)
+                     .select(F.least("class_id", "other.class_id").alias("a"), F.greatest("class_id", "other.class_id").alias("b")).distinct())
         else:
-            others = open_members.select("bucket", other)
-            apart = (F.col("component") != F.col("other.component")) & (F.col("class_id") < F.col("other.class_id"))
-        most = F.least("common", "other.common")
-        likely = most * 100 >= (F.col("total") + F.col("other.total") - most) * like.percent
-        pairs = stored(open_members.join(others, "bucket").where(apart & likely)
-                       .select(F.least("class_id", "other.class_id").alias("a"), F.greatest("class_id", "other.class_id").alias("b"))
-                       .distinct(), "near-copy-pairs")
+            pairs = _rare_run_pairs(open_members.select("class_id", "component", "total").distinct(), held, like)
+        pairs = stored(pairs, "near-copy-pairs")
         if pairs.isEmpty():
             continue
         if turn == 0:

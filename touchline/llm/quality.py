@@ -185,7 +185,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, *, stratum: str = "lang",
     keep = keep or ["doc_id"]
     counts = stored(text_counts(docs, list(dict.fromkeys([*keep, "doc_id", stratum]))), "quality-counts")
     limits = stored(learn_cutoffs(counts, labels, stratum, max_false_rejects, error), "quality-limits")
-    limits = relax_cutoffs(limits, counts, labels, stratum)
+    # Written first, the few cutoffs have a known size, so the join needn't deal whole documents by stratum.
+    limits = stored(relax_cutoffs(limits, counts, labels, stratum), "quality-limits")
     limits = limits.select(F.col("stratum").alias("limit_stratum"), F.struct(*MEASURES).alias("limits"))
     judged = counts.join(limits, F.col(stratum).eqNullSafe(F.col("limit_stratum")), "left")
     over = reduce(lambda a, b: a | b, (F.coalesce(step > F.col("limits")[m], F.lit(False)) for m, step in _steps().items()))

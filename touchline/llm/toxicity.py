@@ -14,14 +14,15 @@ text count as one.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from touchline.llm.tables import stored
 from touchline.llm.text_batches import text_slices
@@ -82,7 +83,13 @@ def toxic_density(text: str, automaton: ahocorasick.Automaton | None) -> float:
             harmless.append((start, end))
         elif weight > hits.get(start, (0, 0.0))[1]:
             hits[start] = (end, weight)
-    total = sum(w for start, (end, w) in hits.items() if not any(a <= start and end <= b for a, b in harmless))
+    harmless.sort()
+    reach = list(accumulate((end for _, end in harmless), max))
+    total = 0.0
+    for start, (end, weight) in hits.items():
+        before = bisect_right(harmless, (start, len(folded)))
+        if not before or reach[before - 1] < end:
+            total += weight
     return total / np.log2(64 + folded.count(" ")) if total else 0.0
 
 
@@ -174,15 +181,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, keep: list[str]) ->
 
     Null and empty texts have no hits and get the score of a text without any.
     """
-    rows = docs.select(*keep, F.col("text").alias("scored_text"))
-    fields = [*rows.schema.fields[:-1], StructField("score", DoubleType()), StructField("predicted", IntegerType())]
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def density(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = _automaton(model)
-        for batch in batches:
-            density = np.array([toxic_density(text.as_py() or "", automaton) for text in batch.column(len(fields) - 2)])
-            score = 1 / (1 + np.exp(-(model.offset + model.slope * density)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(score, pa.float64()), pa.array((score >= 0.5).astype(np.int32))],
-                                             names=[f.name for f in fields])
+        for texts in batches:
+            yield pa.array([toxic_density(text.as_py() or "", automaton) for text in texts], pa.float64())
 
-    return rows.mapInArrow(scored, StructType(fields))
+    # Only the text goes to Python; all other columns wait in the JVM.
+    chance = 1 / (1 + F.exp(-(model.offset + model.slope * F.col("density"))))
+    return (docs.select(F.struct(*keep).alias("kept"), density("text").alias("density"))
+            .select("kept.*", chance.alias("score"), (chance >= 0.5).cast("int").alias("predicted")))
