@@ -364,19 +364,6 @@ def model_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[st
     return split.checkpoint(eager=True), names
 
 
-def _form_groups(names: list[str]) -> tuple[list[str], list[list[str]]]:
-    groups = [c for c in feat.FORM_COLUMNS if any(n.startswith(f"{c}_") for n in names)]
-    vocab = [[n[len(g) + 1:] for n in names if n.startswith(f"{g}_")] for g in groups]
-    return groups, vocab
-
-
-def _with_form_strings(df: DataFrame, groups: list[str], vocab: list[list[str]]) -> DataFrame:
-    for g, values in zip(groups, vocab):
-        df = df.withColumn(g, F.coalesce(*[F.when(F.col(f"{g}_{v}") == 1, F.lit(v))
-                                           for v in values]))
-    return df
-
-
 def logistic_weights(spark: SparkSession, base_dir: str) -> tuple[list[tuple[str, float]], DataFrame, list[str]]:
     rows, names = model_inputs(spark, base_dir)
     weights = cf.fit_logistic(rows.where(F.col("split") == "train"), names)
@@ -398,11 +385,10 @@ def classification_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _radius_predictions(rows: DataFrame, names: list[str], radius: float = 2.3) -> DataFrame:
-    groups, vocab = _form_groups(names)
-    complete = _with_form_strings(cf.complete_rows(rows, names), groups, vocab)
-    train = complete.where(F.col("split") == "train")
-    return nb.radius_vote(complete, train, feat.NUMERIC_COLUMNS, groups, vocab,
-                          ("HTGD", "ATGD"), radius)
+    complete = cf.complete_rows(rows, names)
+    numeric = [c for c in names if c in feat.NUMERIC_COLUMNS]
+    return nb.radius_vote(complete, complete.where(F.col("split") == "train"), numeric,
+                          [c for c in names if c not in numeric], radius)
 
 
 def radius_neighbors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -412,12 +398,11 @@ def radius_neighbors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _knn_predictions(rows: DataFrame, names: list[str], k: int = 3) -> DataFrame:
-    groups, vocab = _form_groups(names)
-    complete = _with_form_strings(cf.complete_rows(rows, names), groups, vocab)
-    train = complete.where(F.col("split") == "train")
+    complete = cf.complete_rows(rows, names)
+    numeric = [c for c in names if c in feat.NUMERIC_COLUMNS]
     key = ["league_id", "season", "row_no"]
-    near = nb.k_nearest(complete, train, feat.NUMERIC_COLUMNS, groups, vocab, ("HTGD", "ATGD"),
-                        key, k=k)
+    near = nb.k_nearest(complete, complete.where(F.col("split") == "train"), numeric,
+                        [c for c in names if c not in numeric], key, k=k)
     votes = near.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"),
                                    F.sum("neighbour_label").alias("_pos"))
     pred = F.when(2 * F.col("_pos") > F.col("_n"), 1).otherwise(0).cast("int")
@@ -471,8 +456,7 @@ def similar_teams(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     dims = [f"f{i}" for i in range(8)]
     points = scaled.select("team", *[F.col("features")[i].alias(d) for i, d in enumerate(dims)])
     points = points.withColumn("label", F.lit(0)).checkpoint(eager=True)
-    grid = cl.widest_dimensions(points, dims, 2)
-    near = nb.k_nearest(points, points, dims, [], [], grid, ["team"], k=k, exclude_self=True)
+    near = nb.k_nearest(points, points, dims, [], ["team"], k=k, exclude_self=True)
     return near.select("team", "rank", F.col("neighbour_team").alias("neighbour"), "distance")
 
 
