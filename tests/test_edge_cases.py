@@ -130,11 +130,14 @@ def test_split_quotas():
     assert pp.test_quotas({0: 7590, 1: 6060}, 0.3) == {0: 2277, 1: 1818}
 
 
-def test_split_is_exact_disjoint_and_independent_of_partitioning(spark):
+def test_split_is_exact_disjoint_and_independent_of_partitioning(spark, monkeypatch):
     rows = [(1, "2000", i, int(i % 5 < 2)) for i in range(1000)]
     df = spark.createDataFrame(rows, "league_id bigint, season string, row_no int, label int")
-    a = {(r.row_no, r.split) for r in pp.stratified_split(df, prefix_len=1).collect()}
-    b = {(r.row_no, r.split) for r in pp.stratified_split(df.repartition(7), prefix_len=2).collect()}
+    a = {(r.row_no, r.split) for r in pp.stratified_split(df).collect()}
+    # Narrow the boundary digit by digit until a handful of rows is left.
+    monkeypatch.setattr(pp, "COUNTED_DIGITS", 1)
+    monkeypatch.setattr(pp, "RANKED_ROWS", 2)
+    b = {(r.row_no, r.split) for r in pp.stratified_split(df.repartition(7)).collect()}
     assert a == b and len(a) == 1000
     test = [n for n, s in a if s == "test"]
     assert len(test) == 300 and sum(1 for n in test if n % 5 < 2) == 120

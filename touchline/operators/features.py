@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.results import home_win_label
 from touchline.operators.seasons import complete_seasons_with_block
-from touchline.operators.team_games import running_state
+from touchline.operators.team_games import running_state, running_states
 
 FORM_COLUMNS = ["HM1", "AM1", "HM2", "AM2", "HM3", "AM3"]
 NUMERIC_COLUMNS = ["HTGD", "ATGD", "HTP", "ATP"]
@@ -35,22 +35,20 @@ def match_features(matches: DataFrame, leagues: DataFrame, rule: str = "week_blo
     return kept.select(*KEY, home_win_label("FTR").alias("label"), *per_week, *FORM_COLUMNS)
 
 
-def alignment_differences(week_block: DataFrame, leak_free: DataFrame) -> DataFrame:
-    """Per complete season: feature rows, and rows where the two rules differ.
+def alignment_differences(matches: DataFrame, leagues: DataFrame, warmup_weeks: int = 3) -> DataFrame:
+    """Per complete season: feature rows, and rows where the two alignment rules differ.
 
-    Doubles are compared after rounding to 9 decimals; nulls compare equal to
-    each other (null-safe equality).
+    One scan over the matches answers both. Doubles are compared after rounding
+    to 9 decimals; nulls compare equal to each other (null-safe equality).
     """
-    a = week_block.select(*KEY, *[F.col(c).alias(f"a_{c}") for c in FEATURE_COLUMNS])
-    b = leak_free.select(*KEY, *[F.col(c).alias(f"b_{c}") for c in FEATURE_COLUMNS])
+    both = running_states(complete_seasons_with_block(matches, leagues), ["week_block", "leak_free"])
     same = F.lit(True)
     for c in FEATURE_COLUMNS:
-        left, right = F.col(f"a_{c}"), F.col(f"b_{c}")
+        left, right = F.col(f"week_block.{c}"), F.col(f"leak_free.{c}")
         if c in NUMERIC_COLUMNS:
-            left, right = F.round(left, 9), F.round(right, 9)
+            left, right = F.round(left / F.col("mw"), 9), F.round(right / F.col("mw"), 9)
         same = same & left.eqNullSafe(right)
-    joined = a.join(b, KEY, "left")
-    return joined.groupBy("league_id", "season").agg(
+    return both.where(F.col("mw") > warmup_weeks).groupBy("league_id", "season").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(F.when(same, 0).otherwise(1)).cast("long").alias("n_differ"))
 

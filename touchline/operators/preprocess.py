@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 
 from touchline.operators.features import FORM_COLUMNS, KEY, NUMERIC_COLUMNS
 
+HASH_DIGITS = 32
+#: Hash digits by which the split counts rows at a time.
+COUNTED_DIGITS = 3
+#: The split ranks at most this many rows of a class, unless more have one hash.
+RANKED_ROWS = 10_000
+
 
 @dataclass
 class ZScoreModel:
@@ -130,48 +136,55 @@ def test_quotas(class_counts: dict[int, int], test_share: float) -> dict[int, in
 
 
 def stratified_split(design: DataFrame, seed: int = 2, test_share: float = 0.3,
-                     label: str = "label", prefix_len: int = 3,
-                     keep: list[str] | None = None) -> DataFrame:
+                     label: str = "label", keep: list[str] | None = None) -> DataFrame:
     """Exact-size, class-preserving, partitioning-independent train/test split.
 
     Within a class, rows are ordered by the md5 of their key and the first
-    ``quota`` rows are test. The order is found without a global sort: rows
-    are bucketed by the first ``prefix_len`` hex digits of the hash, the
-    small table of bucket counts gives every class its boundary bucket, and
-    only the rows of that one bucket are ranked in a window.
+    ``quota`` rows are test. The order is found without a global sort: rows are
+    counted by the first digits of the hash, which tells each class the range
+    that holds its boundary. That range is counted again by further digits until
+    at most ``RANKED_ROWS`` rows of a class are left in it, and only these are ranked.
     """
     carried = [c for c in (keep or []) if c not in (*KEY, label)]
-    hashed = design.select(*KEY, label, *carried, split_hash(seed).alias("_h")).withColumn(
-        "_b", F.substring("_h", 1, prefix_len))
-    buckets = hashed.groupBy(label, "_b").count().collect()
-    counts: dict[int, int] = {}
-    per_class: dict[int, list[tuple[str, int]]] = {}
-    for row in buckets:
-        counts[row[label]] = counts.get(row[label], 0) + row["count"]
-        per_class.setdefault(row[label], []).append((row["_b"], row["count"]))
-    quotas = test_quotas(counts, test_share)
-    boundary: dict[int, tuple[str, int]] = {}
-    for c, items in per_class.items():
-        need = quotas[c]
-        for b, k in sorted(items):
-            if need <= k:
-                boundary[c] = (b, need)
-                break
-            need -= k
+    hashed = design.select(*KEY, label, *carried, split_hash(seed).alias("_h"))
+
+    def counted(rows: DataFrame, digits: int) -> dict[int, list[tuple[str, int]]]:
+        found: dict[int, list[tuple[str, int]]] = {}
+        for row in rows.groupBy(label, F.substring("_h", 1, digits).alias("_b")).count().collect():
+            found.setdefault(row[label], []).append((row["_b"], row["count"]))
+        return found
+
+    digits, rows = COUNTED_DIGITS, hashed
+    needed: dict[int, int] | None = None
+    boundary: dict[int, str] = {}
+    while rows is not None:
+        ranges = counted(rows, digits)
+        if needed is None:
+            needed = test_quotas({c: sum(n for _, n in items) for c, items in ranges.items()}, test_share)
+        wide = None
+        for c, items in ranges.items():
+            for start, size in sorted(items):
+                if needed[c] <= size:
+                    boundary[c] = start
+                    if size > RANKED_ROWS and digits < HASH_DIGITS:
+                        part = (F.col(label) == c) & F.col("_h").startswith(start)
+                        wide = part if wide is None else wide | part
+                    break
+                needed[c] -= size
+        digits = min(digits + COUNTED_DIGITS, HASH_DIGITS)
+        rows = None if wide is None else hashed.where(wide)
     if not boundary:
         return hashed.select(*KEY, label, *carried, F.lit("train").alias("split"))
-    below = F.lit(False)
-    at = F.lit(False)
-    for c, (b, _) in boundary.items():
-        below = below | ((F.col(label) == c) & (F.col("_b") < b))
-        at = at | ((F.col(label) == c) & (F.col("_b") == b))
-    need_col = F.lit(0)
-    for c, (_, need) in boundary.items():
-        need_col = F.when(F.col(label) == c, F.lit(need)).otherwise(need_col)
+    below, at, need = F.lit(False), F.lit(False), F.lit(0)
+    for c, start in boundary.items():
+        own = F.col(label) == c
+        below = below | (own & (F.substring("_h", 1, len(start)) < start))
+        at = at | (own & F.col("_h").startswith(start))
+        need = F.when(own, F.lit(needed[c])).otherwise(need)
     settled = hashed.where(~at).select(
         *KEY, label, *carried, F.when(below, "test").otherwise("train").alias("split"))
     order = Window.partitionBy(label).orderBy("_h", *KEY)
     edge = (hashed.where(at).withColumn("_r", F.row_number().over(order))
             .select(*KEY, label, *carried,
-                    F.when(F.col("_r") <= need_col, "test").otherwise("train").alias("split")))
+                    F.when(F.col("_r") <= need, "test").otherwise("train").alias("split")))
     return settled.unionByName(edge)

@@ -93,15 +93,13 @@ def team_week_matrix(matches: DataFrame) -> DataFrame:
                          F.col("g.cum_points").alias("cum_points"))
 
 
-def _state_lookup(games: DataFrame, request_game: F.Column, offset: F.Column,
-                  form_depth: int) -> DataFrame:
-    """Hand every team game the state after game ``request_game`` of its team.
-
-    ``games`` must carry the team-game columns plus ``cnt``, the team's game
-    count, and ``earlier``, the count of its games with a smaller row_no.
-    Returns one row per team game with gd, pts and form_1..form_depth.
-    ``offset`` is how many positions past ``request_game`` the form lookup
-    starts (non-zero only when the week block runs past the team's last game).
+def _state_lookup(games: DataFrame, requests: dict[str, tuple[F.Column, F.Column]], form_depth: int) -> DataFrame:
+    """Hand every team game the states after the games that ``requests`` names.
+
+    ``games`` must carry the team-game columns. A request has a name, the number of the team's game and
+    how many positions past it the form lookup starts (not zero only when the
+    week block runs past the team's last game). Returns one row per team game
+    and request with its name as ``rule``, gd, pts and form_1..form_depth.
     """
     order = Window.partitionBy(*TEAM_KEY).orderBy("game_no")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -111,20 +109,23 @@ def _state_lookup(games: DataFrame, request_game: F.Column, offset: F.Column,
         F.sum(F.when(F.col("goal_diff").isNull(), 1).otherwise(0)).over(upto).alias("n_null"),
         F.sum("points").over(upto).alias("cum_pts"),
         *[lag.alias(f"r{k}") for k, lag in enumerate(lags)])
-    staged = games.select(*TEAM_KEY, "game_no", "row_no", "side", "match_ftr", "mw",
-                          request_game.alias("req"), offset.alias("off"), state.alias("st"))
+    asked = [F.struct(game.cast("int").alias("ord"), offset.cast("int").alias("off")).alias(name) for name, (game, offset) in requests.items()]
+    staged = games.select(*TEAM_KEY, "game_no", "row_no", "side", "match_ftr", "mw", *asked, state.alias("st"))
+
+    def entry(ord_: F.Column, rule: F.Column, st: F.Column, off: F.Column) -> F.Column:
+        known = [F.when(rule.isNotNull(), F.col(c)).alias(c) for c in ("row_no", "side", "match_ftr", "mw")]
+        return F.struct(ord_.alias("ord"), rule.alias("rule"), st.alias("st"), off.alias("off"), *known)
+
+    no_rule, no_offset = F.lit(None).cast("string"), F.lit(None).cast("int")
+    no_state = F.lit(None).cast(staged.schema["st"].dataType)
     both = staged.select(*TEAM_KEY, F.inline(F.array(
-        F.struct(F.col("game_no").alias("ord"), F.lit(0).alias("kind"), F.col("st"),
-                 F.lit(None).cast("int").alias("row_no"), F.lit(None).cast("string").alias("side"),
-                 F.lit(None).cast("string").alias("match_ftr"), F.lit(None).cast("int").alias("mw"),
-                 F.lit(None).cast("int").alias("off")),
-        F.struct(F.col("req").alias("ord"), F.lit(1).alias("kind"),
-                 F.lit(None).cast(staged.schema["st"].dataType).alias("st"),
-                 F.col("row_no"), F.col("side"), F.col("match_ftr"), F.col("mw"), F.col("off")))))
-    scan = (Window.partitionBy(*TEAM_KEY).orderBy("ord", "kind")
+        entry(F.col("game_no"), no_rule, F.col("st"), no_offset),
+        *[entry(F.col(name)["ord"], F.lit(name), no_state, F.col(name)["off"]) for name in requests])))
+    # States come before the requests for the same game.
+    scan = (Window.partitionBy(*TEAM_KEY).orderBy("ord", F.col("rule").asc_nulls_first())
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     found = (both.withColumn("hit", F.last("st", ignorenulls=True).over(scan))
-             .where(F.col("kind") == 1))
+             .where(F.col("rule").isNotNull()))
     none = F.col("ord") < 1
     gd = (F.when(none, F.lit(0).cast("long"))
           .when(F.col("hit.n_null") > 0, F.lit(None).cast("long"))
@@ -137,20 +138,21 @@ def _state_lookup(games: DataFrame, request_game: F.Column, offset: F.Column,
         for k in range(form_depth):
             pick = F.when(back == k, F.col(f"hit.r{k}")).otherwise(pick)
         forms.append(F.when(none | (back < 0), F.lit("M")).otherwise(pick).alias(f"form_{n}"))
-    return found.select("league_id", "season", "row_no", "side", "match_ftr", "mw",
+    return found.select("league_id", "season", "row_no", "side", "rule", "match_ftr", "mw",
                         gd.alias("gd"), pts.cast("long").alias("pts"), *forms)
 
 
-def running_state(matches: DataFrame, rule: str = "week_block", form_depth: int = 3) -> DataFrame:
-    """Running goal difference, points and form of both sides of every match.
+def running_states(matches: DataFrame, rules: list[str], form_depth: int = 3) -> DataFrame:
+    """Running goal difference, points and form of both sides of every match, under several rules at once.
 
-    ``matches`` must carry ``mw`` (see ``with_week_block``). ``rule`` is
+    ``matches`` must carry ``mw`` (see ``with_week_block``). A rule is
     ``"week_block"`` (state after the team's first ``MW - 1`` games in file
     order, possibly stale or even including this match after a postponement)
     or ``"leak_free"`` (state after the team's games with a smaller row_no).
 
-    Returns one row per match: league_id, season, row_no, mw, FTR, HTGD, ATGD,
-    HTP, ATP, HM1, AM1, ..., HM<d>, AM<d>.
+    Returns one row per match: league_id, season, row_no, mw, FTR and for each
+    rule a struct of its name with HTGD, ATGD, HTP, ATP, HM1, AM1, ..., HM<d>, AM<d>.
+    All rules are answered by the same scan over each team's games.
     """
     games = team_games(matches.withColumn("match_ftr", F.col("FTR")), extra=("mw", "match_ftr"))
     whole = Window.partitionBy(*TEAM_KEY)
@@ -158,26 +160,28 @@ def running_state(matches: DataFrame, rule: str = "week_block", form_depth: int
               .rangeBetween(Window.unboundedPreceding, -1))
     games = (games.withColumn("cnt", F.count(F.lit(1)).over(whole).cast("int"))
              .withColumn("earlier", F.count(F.lit(1)).over(before).cast("int")))
-    if rule == "week_block":
-        j = F.col("mw") - 1
-        req = F.least(j, F.col("cnt"))
-        off = j - req
-    elif rule == "leak_free":
-        req = F.col("earlier")
-        off = F.lit(0)
-    else:
-        raise ValueError(f"unknown alignment rule: {rule}")
-    looked = _state_lookup(games, req.cast("int"), off.cast("int"), form_depth)
-    sides = looked.select("league_id", "season", "row_no", "side", "match_ftr", "mw",
+    j = F.col("mw") - 1
+    known = {"week_block": (F.least(j, F.col("cnt")), j - F.least(j, F.col("cnt"))), "leak_free": (F.col("earlier"), F.lit(0))}
+    for rule in rules:
+        if rule not in known:
+            raise ValueError(f"unknown alignment rule: {rule}")
+    looked = _state_lookup(games, {rule: known[rule] for rule in rules}, form_depth)
+    sides = looked.select("league_id", "season", "row_no", "side", "rule", "match_ftr", "mw",
                           F.struct("gd", "pts", *[f"form_{n}" for n in range(1, form_depth + 1)])
                           .alias("s"))
     grouped = sides.groupBy(*MATCH_KEY).agg(
-        F.max(F.when(F.col("side") == "H", F.col("s"))).alias("h"),
-        F.max(F.when(F.col("side") == "A", F.col("s"))).alias("a"),
+        *[F.max(F.when((F.col("side") == side) & (F.col("rule") == rule), F.col("s"))).alias(f"{side}_{rule}")
+          for rule in rules for side in "HA"],
         F.max("match_ftr").alias("FTR"), F.max("mw").alias("mw"))
-    forms = []
-    for n in range(1, form_depth + 1):
-        forms += [F.col(f"h.form_{n}").alias(f"HM{n}"), F.col(f"a.form_{n}").alias(f"AM{n}")]
-    return grouped.select(*MATCH_KEY, "mw", "FTR",
-                          F.col("h.gd").alias("HTGD"), F.col("a.gd").alias("ATGD"),
-                          F.col("h.pts").alias("HTP"), F.col("a.pts").alias("ATP"), *forms)
+
+    def features(rule: str) -> F.Column:
+        home, away = F.col(f"H_{rule}"), F.col(f"A_{rule}")
+        forms = [side[f"form_{n}"].alias(f"{name}{n}") for n in range(1, form_depth + 1) for side, name in ((home, "HM"), (away, "AM"))]
+        return F.struct(home["gd"].alias("HTGD"), away["gd"].alias("ATGD"), home["pts"].alias("HTP"), away["pts"].alias("ATP"), *forms)
+
+    return grouped.select(*MATCH_KEY, "mw", "FTR", *[features(rule).alias(rule) for rule in rules])
+
+
+def running_state(matches: DataFrame, rule: str = "week_block", form_depth: int = 3) -> DataFrame:
+    """``running_states`` under one rule, with the features as columns."""
+    return running_states(matches, [rule], form_depth).select(*MATCH_KEY, "mw", "FTR", f"{rule}.*")

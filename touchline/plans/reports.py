@@ -21,6 +21,7 @@ from touchline.operators import neighbors as nb
 from touchline.operators import preprocess as pp
 from touchline.operators import seasons as ss
 from touchline.operators import team_games as tg
+from touchline.operators.ratings import team_ratings
 from touchline.session import checkpoint_root
 from touchline.sources import legacy_csv as lc
 from touchline.sources.tables import (FIXTURE_COLUMNS, RESULT_COLUMNS, FeedTables,
@@ -200,8 +201,12 @@ def match_features_leak_free(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def alignment_differences(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feat.alignment_differences(match_features(spark, base_dir),
-                                      match_features_leak_free(spark, base_dir))
+    return feat.alignment_differences(_current(spark, base_dir, RESULT_COLUMNS), _tables(spark, base_dir).leagues)
+
+
+def team_elo(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratings of both teams before and after every current match."""
+    return team_ratings(_current(spark, base_dir, RESULT_COLUMNS))
 
 
 def dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
