@@ -44,6 +44,14 @@ def test_encoding_agrees_with_the_tokenizer_and_decodes_exactly(odd_docs):
     assert byte_pairs.encode_documents(odd_docs.limit(0), jobs.read_tokenizer()).isEmpty()
 
 
+def test_very_long_white_space_is_encoded_like_any_other():
+    definition = jobs.read_tokenizer()
+    plain, coder = Tokenizer.from_str(definition), byte_pairs.ChunkEncoder(byte_pairs.load_encoding(definition))
+    for text in (" " * 2_000_000 + "word", "a\n" + "\n" * 2_000_000, "x" + " \n" * 200_000 + "<|endoftext|> y", " " * 150_000 + "\tz " + "\u3000" * 150_000 + "ü"):
+        ids = coder.encode(text.encode(), np.array([len(text.encode())]))
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_corpus_ends_as_token_ids(odd_docs, spark):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE))
     docs = odd_docs.selectExpr("*", "length(text) AS mix_position")

@@ -35,6 +35,9 @@ from touchline.llm.text_batches import mixed, text_bytes, text_slices
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Any place inside this matches: a token surely begins at the space.
 CERTAIN_CUT = re.compile(rb"[!-~] [!-~]")
+#: The split pattern runs out of stack on far longer runs of white space, so these are split here.
+LONG_BLANK = 100_000
+BLANKS = re.compile(rf"[^\S\x1c-\x1f]{{{LONG_BLANK},}}")
 WINDOW = 16
 MEAN_CHUNK = 1024
 CACHE_BYTES = 64 << 20
@@ -125,7 +128,21 @@ class ChunkEncoder:
         self.encoded_chunks = self.reused_chunks = 0
 
     def tokens(self, part: bytes) -> np.ndarray:
-        return self.encoding.encode_to_numpy(part.decode("utf-8"), allowed_special="all", disallowed_special=())
+        text = part.decode("utf-8")
+        if len(text) < LONG_BLANK:
+            return self._split_tokens(text)
+        pieces, start = [], 0
+        for run in BLANKS.finditer(text):
+            # A run is one token's worth of text, but for the last blank if a word follows.
+            last = run.end() == len(text) or text.startswith(tuple(self.encoding.special_tokens_set), run.end())
+            end = run.end() if last else run.end() - 1
+            pieces += [self._split_tokens(text[start:run.start()]),
+                       np.array(self.encoding._encode_single_piece(text[run.start():end]), np.uint32)]
+            start = end
+        return np.concatenate([*pieces, self._split_tokens(text[start:])])
+
+    def _split_tokens(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, allowed_special="all", disallowed_special=())
 
     def chunk(self, part: bytes) -> tuple[int, int, np.ndarray]:
         """Safe places of a chunk and the tokens between them."""
