@@ -65,6 +65,15 @@ def test_stream_restarts_and_matches_batch_curation(spark, data_root):
         "team", "games", "points", "goals_for", "goals_against")
     assert spark_rows(totals) == spark_rows(batch_totals)
 
+    aside = s.read("quarantine").select("league_id", "season", "row_no", "reason").collect()
+    faults = {}
+    for r in want.collect():
+        if any(r[c] is None for c in ("FTHG", "FTAG", "HS", "AS", "HST", "AST")):
+            faults[r.league_id, r.season, r.row_no, "missing_value"] = 1
+        if r.FTR not in ("H", "D", "A"):
+            faults[r.league_id, r.season, r.row_no, "bad_result"] = 1
+    assert len(aside) == len(faults) > 0 and {tuple(r) for r in aside} == faults.keys()
+
 
 def _feed(spark, base, folder, files=None):
     """A feed folder whose match_results is a directory of part files, as Spark writes it."""
@@ -82,13 +91,16 @@ def test_directory_table_streams_like_the_batch_job(spark, data_root):
     assert spark_rows(stream.read("current").select(*want.columns)) == spark_rows(want)
 
 
-def test_records_wait_until_their_file_is_catalogued(spark, data_root):
+@pytest.mark.parametrize("lost", ["waiting", "waiting_next"])
+def test_records_wait_until_their_file_is_catalogued(spark, data_root, lost):
     base = data_root / "sf0.001"
     files = read_table(spark, str(base), "season_files")
     folder = _feed(spark, base, tempfile.mkdtemp(prefix="touchline-feed-"), files.where("file_id % 2 = 0"))
     stream = curation_stream(spark, folder, reports=())
     stream.run_to_end()
     assert stream.read("current").where("file_id % 2 = 1").isEmpty()
+    # As if the stream had stopped while it replaced one copy of the waiting records.
+    spark.createDataFrame([], stream.record_schema).write.mode("overwrite").parquet(f"{stream.store}/{lost}")
     stream.season_files = lambda: files
     stream.run_to_end()
     want = load_current_matches(spark, str(base))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchline.session import scratch_path
 from touchline.sources.tables import read_table
-from touchline.streaming.curation import (CurationStream, bad_result_records, standings_partials,
+from touchline.streaming.curation import (CurationStream, set_aside_records, standings_partials,
                                           team_total_partials)
 
 
@@ -23,7 +23,7 @@ from touchline.streaming.curation import (CurationStream, bad_result_records, st
 # table may be one file or a folder of part files.
 MATCH_RESULTS = "match_results.parque[t]"
 REPORTS = {"standings": standings_partials, "team_totals": team_total_partials,
-           "quarantine": bad_result_records}
+           "quarantine": set_aside_records}
 
 
 def curation_stream(spark: SparkSession, base_dir: str, store: str | None = None,
@@ -76,3 +76,8 @@ def stream_team_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """All-time team totals maintained by the stream; bad codes are quarantined."""
     stream = _run(spark, base_dir, "team_totals", "quarantine")
     return team_totals_from_partials(stream.read("team_totals"))
+
+
+def stream_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The records that the streaming totals set aside, with the reasons, after the stream has been read."""
+    return _run(spark, base_dir, "quarantine").read("quarantine")

@@ -34,6 +34,8 @@ from touchline.sources.season_store import read_or_empty, write_seasons
 from touchline.sources.tables import CURRENT_COLUMNS, latest_feed_files
 
 PARTITION = ["league_id", "season"]
+#: Both copies of the table of waiting records.
+WAITING = ("waiting_next", "waiting")
 
 # A derived table: a name and a function from the affected league-seasons'
 # current rows to rows partitioned by (league_id, season).
@@ -52,11 +54,12 @@ def team_total_partials(current: DataFrame) -> DataFrame:
     return fx.team_totals(fixtures, group=("league_id", "season", "team"))
 
 
-def bad_result_records(current: DataFrame) -> DataFrame:
-    """Records a totals job would fail on: complete statistics, unknown result code."""
-    kept = current.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in FIXTURE_INPUTS)))
-    return kept.where(~is_known_result("FTR")).select(
-        "league_id", "season", "row_no", "file_id", "FTR", F.lit("bad_result").alias("reason"))
+def set_aside_records(current: DataFrame) -> DataFrame:
+    """Records that the totals leave out, a row for each reason: missing goals or shots, or an unknown result code."""
+    missing = F.expr(" OR ".join(f"`{c}` IS NULL" for c in FIXTURE_INPUTS))
+    unknown = ~F.coalesce(is_known_result("FTR"), F.lit(False))
+    reasons = F.array_compact(F.array(F.when(missing, "missing_value"), F.when(unknown, "bad_result")))
+    return current.select("league_id", "season", "row_no", F.explode(reasons).alias("reason"), "file_id", "HomeTeam", "AwayTeam", "FTR")
 
 
 @dataclass
@@ -87,7 +90,7 @@ class CurationStream:
         catalog = files.select("file_id", "league_id", season_label("file_name").alias("season"),
                                "delivered_at", "kind")
         latest = latest_feed_files(files).withColumnRenamed("file_id", "latest_file_id")
-        waiting = read_or_empty(self.spark, self._path("waiting"), self.record_schema)
+        waiting = self._waiting()
         arrived = batch.select(*waiting.columns).unionByName(waiting).distinct().checkpoint()
         incoming = (arrived.join(catalog.where(F.col("kind") == "feed").drop("kind"), "file_id")
                     .select(*CURRENT_COLUMNS))
@@ -103,8 +106,15 @@ class CurationStream:
             write_seasons(build(merged), self._path(name), affected)
         write_seasons(merged, self._path("current"), affected)
         # Last, so that a batch that fails before finds its waiting records again.
-        (arrived.join(catalog.select("file_id"), "file_id", "left_anti").select(*waiting.columns)
-         .write.mode("overwrite").parquet(self._path("waiting")))
+        # One copy after the other, so that a stop at any point leaves a whole one.
+        left = arrived.join(catalog.select("file_id"), "file_id", "left_anti").select(*waiting.columns)
+        for name in WAITING:
+            left.write.mode("overwrite").parquet(self._path(name))
+
+    def _waiting(self) -> DataFrame:
+        """Records whose file isn't catalogued yet. After a stop one copy may hold more; merging a record twice changes nothing."""
+        first, second = (read_or_empty(self.spark, self._path(name), self.record_schema) for name in WAITING)
+        return first.unionByName(second)
 
     def schema_of(self, name: str) -> StructType:
         """Declared schema of a curated table (partition column types kept)."""
@@ -138,8 +148,7 @@ class CurationStream:
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
         # Records whose file was catalogued meanwhile don't wait for the next batch.
-        waiting = read_or_empty(self.spark, self._path("waiting"), self.record_schema)
-        if not waiting.join(self.season_files(), "file_id", "left_semi").isEmpty():
+        if not self._waiting().join(self.season_files(), "file_id", "left_semi").isEmpty():
             self.merge_batch(self.spark.createDataFrame([], self.record_schema), -1)
 
     def read(self, name: str = "current") -> DataFrame:
