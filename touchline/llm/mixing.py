@@ -154,14 +154,13 @@ def repeat_by_mix(docs: DataFrame, *, seed: int = 1, **options) -> DataFrame:
     taken. Documents without words are left out.
     """
     mix = place_documents(docs, seed=seed, **options).where("size > 0")
+    # One key, in which nulls are equal, lets the window use the join's partitions.
+    key = F.struct("place", "doc_id", "source").alias("key")
     # Equal rows share their place: the n-th of them gets the n-th list of positions.
     copies = (mix.withColumn("copies", F.slice("positions", 1, F.round(F.col("taken") / F.col("size")).cast("int")))
-              .groupBy("doc_id", "source", "place").agg(F.sort_array(F.collect_list("copies")).alias("copies"))
-              .withColumnsRenamed({"doc_id": "mixed_id", "source": "mixed_source", "place": "mixed_place"}))
+              .groupBy(key).agg(F.sort_array(F.collect_list("copies")).alias("copies")).withColumnRenamed("key", "mixed_key"))
     rows = packed(docs.drop("mix_position"), "doc_id", "source", "text").select("document", "doc_id", "source", _place(seed).alias("place"))
-    equal = Window.partitionBy("mixed_place", "mixed_id", "mixed_source").orderBy("mixed_place")
-    return (rows.join(copies, (F.col("place") == F.col("mixed_place")) & rows.doc_id.eqNullSafe(F.col("mixed_id"))
-                      & rows.source.eqNullSafe(F.col("mixed_source")))
-            .withColumn("own", F.get("copies", F.row_number().over(equal) - 1))
+    return (rows.select("document", key).join(copies, F.col("key") == F.col("mixed_key"))
+            .withColumn("own", F.get("copies", F.row_number().over(Window.partitionBy("mixed_key").orderBy("mixed_key")) - 1))
             .select("document", F.explode("own").alias("mix_position"))
             .select("document.*", "mix_position").orderBy("mix_position"))
