@@ -24,6 +24,11 @@ def season_label(file_name: str | Column = "file_name", width: int = 4) -> Colum
     return F.substring(_col(file_name), 1, width)
 
 
+def team_key(name: str | Column) -> Column:
+    """A team name without white space at its ends and in lower case, by which spellings of it are equal."""
+    return F.lower(F.regexp_replace(_col(name), r"(?U)^\s+|\s+$", ""))
+
+
 def is_known_result(ftr: str | Column = "FTR") -> Column:
     """True when the code is exactly H, D or A (null gives false)."""
     return F.coalesce(_col(ftr).isin(*RESULT_CODES), F.lit(False))

@@ -21,8 +21,10 @@ from touchline.operators import neighbors as nb
 from touchline.operators import preprocess as pp
 from touchline.operators import seasons as ss
 from touchline.operators import team_games as tg
+from touchline.operators import backtest, deliveries, forecast
+from touchline.operators import team_names as names_of
 from touchline.operators.ratings import team_ratings
-from touchline.session import checkpoint_root
+from touchline.session import checkpoint_root, scratch_path
 from touchline.sources import legacy_csv as lc
 from touchline.sources.tables import (FIXTURE_COLUMNS, RESULT_COLUMNS, FeedTables,
                                       current_matches as build_current,
@@ -209,6 +211,17 @@ def team_elo(spark: SparkSession, base_dir: str) -> DataFrame:
     return team_ratings(_current(spark, base_dir, RESULT_COLUMNS))
 
 
+def delivery_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matches that each feed file adds, removes or corrects against the delivery before it."""
+    t = _tables(spark, base_dir)
+    return deliveries.delivery_changes(t.match_results, t.season_files)
+
+
+def team_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every spelling of a team name among the current matches, with the team it stands for."""
+    return names_of.team_names(_current(spark, base_dir, ["HomeTeam", "AwayTeam"]))
+
+
 def dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return feat.dataset_summary(match_features(spark, base_dir))
 
@@ -455,6 +468,36 @@ def compare_classifiers(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("model", "split", "f1", "accuracy")
 
 
+def season_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores of predicting every season from all seasons before it."""
+    return backtest.season_backtest(match_features_leak_free(spark, base_dir))
+
+
+def _forecast_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current matches with one name per team, and missing goals as 0."""
+    current = _current(spark, base_dir, RESULT_COLUMNS)
+    return names_of.with_team_names(current, names_of.team_names(current)).fillna(0, ["FTHG", "FTAG"])
+
+
+def fit_forecast(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Learn home wins from all complete seasons and write the model to ``path``."""
+    features = feat.match_features(_forecast_matches(spark, base_dir), _tables(spark, base_dir).leagues, rule="leak_free")
+    forecast.fit_home_wins(features).save(spark, path)
+
+
+def score_forecast(spark: SparkSession, base_dir: str, path: str, season: str = "2026") -> DataFrame:
+    """Home-win chance of every match still to be played in a season, by the model at ``path``."""
+    ahead = forecast.remaining_matches(_forecast_matches(spark, base_dir), _tables(spark, base_dir).leagues, season)
+    return ahead.select("league_id", "home", "away", forecast.HomeWinModel.load(spark, path).probability().alias("home_win_prob"))
+
+
+def predict_remaining_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit, save and apply the forecast in one go; the model stays in the checkpoint folder."""
+    path = scratch_path(spark, "home-win-model")
+    fit_forecast(spark, base_dir, path)
+    return score_forecast(spark, base_dir, path)
+
+
 def similar_teams(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """For each team, the ``k`` teams with the closest L1 playing profile."""
     scaled = cl.scale_vectors(_team_vectors(spark, base_dir), "l1")

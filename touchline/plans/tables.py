@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators import preprocess as pp
 from touchline.operators import seasons as ss
+from touchline.operators.team_names import team_names, with_team_names
 from touchline.plans import reports
 from touchline.sources.season_store import write_seasons
 from touchline.sources.tables import (FeedTables, current_matches, latest_feed_files)
@@ -35,6 +36,12 @@ def write_current_matches(spark: SparkSession, base_dir: str, path: str,
     write_seasons(current_matches(t.match_results, files), path, seasons)
 
 
+def write_renamed_matches(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Write the current matches with one name for every team of a league."""
+    current = reports.current_matches(spark, base_dir)
+    write_seasons(with_team_names(current, team_names(current)), path)
+
+
 def seasons_delivered_since(season_files: DataFrame, since) -> DataFrame:
     """League-seasons with any delivery after ``since`` (a timestamp or string)."""
     return (season_files.where(F.col("delivered_at") > F.lit(since).cast("timestamp"))
