@@ -2,8 +2,10 @@
 
 import tempfile
 
+import pytest
 from compare import spark_rows
 from touchline.plans import tables
+from touchline.sources import season_store
 from touchline.sources.season_store import write_seasons
 from touchline.sources.tables import load_current_matches, read_table
 
@@ -42,3 +44,24 @@ def test_cleared_seasons_leave_no_rows(spark):
     assert spark_rows(_read(spark, path, rows)) == spark_rows(rows.where("row_no = 1"))
     write_seasons(rows.where("row_no = 2"), path)
     assert spark_rows(_read(spark, path, rows)) == spark_rows(rows.where("row_no = 2"))
+
+
+def test_a_stop_while_folders_are_replaced_loses_no_season(spark, monkeypatch):
+    rows = spark.range(60).selectExpr("id as league_id", "'2001' as season", "cast(id as int) as row_no")
+    path = tempfile.mkdtemp(prefix="touchline-write-") + "/t"
+    write_seasons(rows, path)
+    move_in = season_store._move_in
+
+    def stopped(new, at, touched):
+        """Empties every touched folder, as if the job had stopped before the new files were in place."""
+        move_in(new.limit(0), at, touched)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(season_store, "_move_in", stopped)
+    some = rows.where("league_id < 20")
+    with pytest.raises(KeyboardInterrupt):
+        write_seasons(some.selectExpr("league_id", "season", "row_no + 100 as row_no"), path, some)
+    assert _read(spark, path, rows).count() < 60
+    monkeypatch.setattr(season_store, "_move_in", move_in)
+    write_seasons(rows.limit(0), path, rows.where("league_id = 59"))
+    assert sorted(r.row_no for r in _read(spark, path, rows).collect()) == [*range(20, 59), *range(100, 120)]

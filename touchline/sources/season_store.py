@@ -3,6 +3,10 @@
 Rows are dealt to a fixed number of folders by the hash of their league-season,
 so files grow with the data and not with the number of seasons. A folder's rows
 are rebalanced into files of the size that adaptive execution aims at.
+
+A folder also holds seasons that a replacement leaves as they are. So its new rows
+are first stored in full beside it, and then moved in. If a job stops in between,
+``finish_replacement``, which every later write begins with, moves them in again.
 """
 
 from __future__ import annotations
@@ -17,6 +21,8 @@ from touchline.session import checkpoint_root
 SEASON = ["league_id", "season"]
 FOLDER = "season_folder"
 FOLDERS = 16
+#: Where a replacement waits to be moved in, and the folders it has yet to replace. Readers of the table skip both.
+NEW_ROWS, PENDING = "_replacement/rows", "_replacement/pending"
 
 
 def _with_folder(rows: DataFrame) -> DataFrame:
@@ -37,8 +43,8 @@ def write_seasons(rows: DataFrame, path: str, seasons: DataFrame | None = None)
     """Replace the table at ``path``, or only the given league-seasons of it.
 
     ``seasons`` holds (league_id, season) rows; those that ``rows`` has nothing for are
-    cleared. Rows of ``rows`` outside of them are left out. The merged
-    rows are checkpointed first, so the write never reads what it replaces.
+    cleared. Rows of ``rows`` outside of them are left out. A stop at any point
+    loses no row of the other seasons, once the next write has begun.
     """
     spark = rows.sparkSession
     if seasons is None:
@@ -46,14 +52,35 @@ def write_seasons(rows: DataFrame, path: str, seasons: DataFrame | None = None)
          .option("partitionOverwriteMode", "static").partitionBy(FOLDER).parquet(path))
         return
     checkpoint_root(spark)
+    finish_replacement(spark, path)
     seasons = seasons.select(*SEASON).distinct().checkpoint()
-    touched = [r[0] for r in _with_folder(seasons).select(FOLDER).distinct().collect()]  # at most FOLDERS
-    stored = read_or_empty(spark, path, _with_folder(rows).schema).where(F.col(FOLDER).isin(touched))
+    touched = _with_folder(seasons).select(FOLDER).distinct().checkpoint()  # at most FOLDERS rows
+    stored = read_or_empty(spark, path, _with_folder(rows).schema).join(touched, FOLDER, "left_semi")
     merged = (stored.join(seasons, SEASON, "left_anti").select(*rows.columns)
               .unionByName(rows.join(seasons, SEASON, "left_semi")))
-    merged = _with_folder(merged).checkpoint()
-    (merged.hint("rebalance", F.col(FOLDER)).write.mode("overwrite")
+    _with_folder(merged).write.mode("overwrite").parquet(f"{path}/{NEW_ROWS}")
+    # From here on the replacement can be finished without its inputs.
+    touched.coalesce(1).write.mode("overwrite").parquet(f"{path}/{PENDING}")
+    finish_replacement(spark, path)
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Carry out the replacement that is stored at ``path``, if it isn't done yet.
+
+    Only the table's writer may call this. Doing it again changes nothing.
+    """
+    pending = read_or_empty(spark, f"{path}/{PENDING}", StructType().add(FOLDER, "integer"))
+    touched = {r[0] for r in pending.collect()}  # at most FOLDERS
+    if not touched:
+        return
+    _move_in(spark.read.parquet(f"{path}/{NEW_ROWS}"), path, touched)
+    spark.createDataFrame([], pending.schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/{PENDING}")
+
+
+def _move_in(rows: DataFrame, path: str, touched: set[int]) -> None:
+    """Replace the touched folders by ``rows``."""
+    (rows.hint("rebalance", F.col(FOLDER)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(FOLDER).parquet(path))
-    left = {r[0] for r in merged.select(FOLDER).distinct().collect()}
-    for folder in set(touched) - left:  # a dynamic overwrite keeps folders that get no rows
-        merged.drop(FOLDER).limit(0).write.mode("overwrite").parquet(f"{path}/{FOLDER}={folder}")
+    left = {r[0] for r in rows.select(FOLDER).distinct().collect()}
+    for folder in touched - left:  # a dynamic overwrite keeps folders that get no rows
+        rows.drop(FOLDER).limit(0).write.mode("overwrite").parquet(f"{path}/{FOLDER}={folder}")

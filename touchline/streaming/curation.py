@@ -30,7 +30,7 @@ from touchline.functions.results import is_known_result, season_label
 from touchline.operators import fixtures as fx
 from touchline.operators.fixtures import FIXTURE_INPUTS
 from touchline.session import checkpoint_root
-from touchline.sources.season_store import read_or_empty, write_seasons
+from touchline.sources.season_store import finish_replacement, read_or_empty, write_seasons
 from touchline.sources.tables import CURRENT_COLUMNS, latest_feed_files
 
 PARTITION = ["league_id", "season"]
@@ -95,6 +95,7 @@ class CurationStream:
         incoming = (arrived.join(catalog.where(F.col("kind") == "feed").drop("kind"), "file_id")
                     .select(*CURRENT_COLUMNS))
         affected = incoming.select(*PARTITION).distinct().checkpoint()
+        finish_replacement(self.spark, self._path("current"))
         existing = read_or_empty(self.spark, self._path("current"), incoming.schema)
         merged = (existing.join(affected, PARTITION, "left_semi").unionByName(incoming)
                   .join(latest, PARTITION, "inner")
