@@ -22,6 +22,7 @@ import json
 import re
 from collections import OrderedDict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,12 +44,14 @@ MEAN_CHUNK = 1024
 CACHE_BYTES = 64 << 20
 
 
+@lru_cache(maxsize=1)
 def load_encoding(definition: str) -> tiktoken.Encoding:
     """Read a byte-level BPE tokenizer from its JSON definition.
 
     Added special tokens are recognised in texts, as the definition says. A
     definition with a normaliser, a prefix space or merges that don't follow
-    the order of the ids is refused, since ranks could not stand for it.
+    the order of the ids is refused, since ranks could not stand for it. The last
+    tokenizer is kept, so that a worker process loads it once for all its tasks.
     """
     spec = json.loads(definition)
     model, split = spec["model"], spec["pre_tokenizer"] or {}
