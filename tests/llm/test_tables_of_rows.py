@@ -115,3 +115,19 @@ def test_inner_products_stay_exact_for_large_vectors():
     vectors = [[2 ** 30 + 1, 3], [2 ** 40, 1], [-2 ** 40, 5]]
     want = [[min(max(a * c + b * d, 1 - 2 ** 63), 2 ** 63 - 1) for c, d in vectors] for a, b in vectors]
     assert hard_negatives.inner_products(np.array(vectors, float), np.array(vectors, float)).tolist() == want
+
+
+def test_hard_negatives_meet_in_separate_partitions(spark, monkeypatch):
+    """Tiles of anchors and rows find each other when every partition is read on its own."""
+    monkeypatch.setattr(hard_negatives, "TILE_ROWS", 20)
+    monkeypatch.setattr(hard_negatives, "TILE_ANCHORS", 2)
+    points = [(i, i % 2, [1.0 - i / 1000]) for i in range(100)]
+    rows = spark.createDataFrame(points, "vec_id long, label int, embedding array<double>")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        got = hard_negatives.mine_hard_negatives(rows, F.col("vec_id") % 10 == 0).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert {(r.anchor_id, r.positive_id) for r in got} == {(i, j) for i in range(0, 100, 10) for j in [k for k in range(0, 12, 2) if k != i][:5]}

@@ -64,8 +64,12 @@ def _tiles(anchors: DataFrame, rows: DataFrame, pick) -> DataFrame:
     def numbered(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(max(count, 1) - 1)))
 
-    left = anchors.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(max(blocks, 1)))).withColumn("slice", numbered(slices))
-    right = rows.withColumn("slice", F.pmod(F.xxhash64("row"), F.lit(max(slices, 1)))).withColumn("block", numbered(blocks))
+    # Both sides need numbers of one type, as equal ones of different types go to different partitions.
+    def dealt(count: int) -> Column:
+        return F.pmod(F.xxhash64("row"), F.lit(max(count, 1))).cast("int")
+
+    left = anchors.withColumn("block", dealt(blocks)).withColumn("slice", numbered(slices))
+    right = rows.withColumn("slice", dealt(slices)).withColumn("block", numbered(blocks))
 
     def scored(some: pa.Table, others: pa.Table) -> pa.Table:
         columns = [[] for _ in range(6)]
