@@ -1,24 +1,14 @@
-"""Small helpers shared by the corpus jobs: written intermediate tables, training splits, running totals."""
+"""Small helpers shared by the corpus jobs: training splits, running totals, packed rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from touchline.session import scratch_path
+from touchline.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared checkpoint folder and read it back.
-
-    This cuts the lineage: a lost executor costs a reread, not the work before.
-    """
-    path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def packed(docs: DataFrame, *columns: str) -> DataFrame:
     """``columns`` and whole rows as ``document``, so that no other column clashes with a result's."""
     return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), *columns)
