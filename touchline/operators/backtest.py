@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.classify import binary_scores, complete_rows
-from touchline.operators.features import NUMERIC_COLUMNS
+from touchline.operators.features import FEATURE_COLUMNS, NUMERIC_COLUMNS
 from touchline.operators.preprocess import fit_one_hot
-from touchline.session import checkpoint_root
+from touchline.session import stored
 
 
 @dataclass
@@ -141,11 +141,11 @@ def season_backtest(features: DataFrame, max_passes: int = 100) -> DataFrame:
     decides, so later seasons never change an earlier model.
     """
     spark = features.sparkSession
-    checkpoint_root(spark)
+    features = stored(features.select("season", "label", *FEATURE_COLUMNS), "match-features")
     hot = fit_one_hot(features)
     inputs = [*NUMERIC_COLUMNS, *hot.output_columns]
     complete = complete_rows(features, [*NUMERIC_COLUMNS, *hot.vocab])
-    rows = hot.transform(complete, keep=["season", "label", *NUMERIC_COLUMNS]).checkpoint()
+    rows = hot.transform(complete, keep=["season", "label", *NUMERIC_COLUMNS])
     windows = _windows(rows, inputs)
     _fit(rows, inputs, windows, max_passes)
     models = spark.createDataFrame([(w.season, w.n_train, w.stored_weights(w.weights).tolist()) for w in windows],
