@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.session import checkpoint_root
+from touchline.session import stored
 
 SEASON = ["league_id", "season"]
 FOLDER = "season_folder"
@@ -51,12 +51,11 @@ def write_seasons(rows: DataFrame, path: str, seasons: DataFrame | None = None)
         (_with_folder(rows).hint("rebalance", F.col(FOLDER)).write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy(FOLDER).parquet(path))
         return
-    checkpoint_root(spark)
     finish_replacement(spark, path)
-    seasons = seasons.select(*SEASON).distinct().checkpoint()
-    touched = _with_folder(seasons).select(FOLDER).distinct().checkpoint()  # at most FOLDERS rows
-    stored = read_or_empty(spark, path, _with_folder(rows).schema).join(touched, FOLDER, "left_semi")
-    merged = (stored.join(seasons, SEASON, "left_anti").select(*rows.columns)
+    seasons = stored(seasons.select(*SEASON).distinct(), "replaced-seasons")
+    touched = stored(_with_folder(seasons).select(FOLDER).distinct(), "replaced-folders")  # at most FOLDERS rows
+    kept = read_or_empty(spark, path, _with_folder(rows).schema).join(touched, FOLDER, "left_semi")
+    merged = (kept.join(seasons, SEASON, "left_anti").select(*rows.columns)
               .unionByName(rows.join(seasons, SEASON, "left_semi")))
     _with_folder(merged).write.mode("overwrite").parquet(f"{path}/{NEW_ROWS}")
     # From here on the replacement can be finished without its inputs.

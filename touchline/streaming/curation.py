@@ -29,9 +29,9 @@ from pyspark.sql.types import StructType
 from touchline.functions.results import is_known_result, season_label
 from touchline.operators import fixtures as fx
 from touchline.operators.fixtures import FIXTURE_INPUTS
-from touchline.session import checkpoint_root
+from touchline.session import stored
 from touchline.sources.season_store import finish_replacement, read_or_empty, write_seasons
-from touchline.sources.tables import CURRENT_COLUMNS, latest_feed_files
+from touchline.sources.tables import CURRENT_COLUMNS, dealt_by_season, latest_feed_files
 
 PARTITION = ["league_id", "season"]
 #: Both copies of the table of waiting records.
@@ -85,30 +85,29 @@ class CurationStream:
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch; safe to run again for the same batch."""
-        checkpoint_root(self.spark)
         files = self.season_files()
         catalog = files.select("file_id", "league_id", season_label("file_name").alias("season"),
                                "delivered_at", "kind")
         latest = latest_feed_files(files).withColumnRenamed("file_id", "latest_file_id")
         waiting = self._waiting()
-        arrived = batch.select(*waiting.columns).unionByName(waiting).distinct().checkpoint()
+        arrived = batch.select(*waiting.columns).unionByName(waiting)
+        arrived = stored(arrived, "arrived")
         incoming = (arrived.join(catalog.where(F.col("kind") == "feed").drop("kind"), "file_id")
                     .select(*CURRENT_COLUMNS))
-        affected = incoming.select(*PARTITION).distinct().checkpoint()
+        affected = stored(incoming.select(*PARTITION).distinct(), "affected-seasons")
         finish_replacement(self.spark, self._path("current"))
         existing = read_or_empty(self.spark, self._path("current"), incoming.schema)
         merged = (existing.join(affected, PARTITION, "left_semi").unionByName(incoming)
                   .join(latest, PARTITION, "inner")
                   .where(F.col("file_id") == F.col("latest_file_id"))
-                  .select(*CURRENT_COLUMNS)
-                  .distinct()
-                  .checkpoint())
+                  .select(*CURRENT_COLUMNS))
+        merged = stored(dealt_by_season(merged, existing.count() + arrived.count()).distinct(), "merged-seasons")
         for name, build in self.derived:
             write_seasons(build(merged), self._path(name), affected)
         write_seasons(merged, self._path("current"), affected)
         # Last, so that a batch that fails before finds its waiting records again.
         # One copy after the other, so that a stop at any point leaves a whole one.
-        left = arrived.join(catalog.select("file_id"), "file_id", "left_anti").select(*waiting.columns)
+        left = arrived.join(catalog.select("file_id"), "file_id", "left_anti").select(*waiting.columns).distinct()
         for name in WAITING:
             left.write.mode("overwrite").parquet(self._path(name))
 
