@@ -7,6 +7,7 @@ from fixtures import GOLDEN_MATCHES, leagues_df, matches_df
 from pyspark.sql import functions as F
 
 from touchline.operators.features import alignment_differences, match_features
+from touchline.operators.neighbors import k_nearest, radius_vote
 from touchline.sources import tables
 
 
@@ -31,3 +32,10 @@ def test_partitions_grow_in_number(spark, monkeypatch):
     monkeypatch.setattr(tables, "ROWS_TOGETHER", 5)
     matches = matches_df(spark, GOLDEN_MATCHES)
     assert tables.dealt_by_season(matches, matches.count()).rdd.getNumPartitions() == 3
+
+
+@pytest.mark.parametrize("search", [lambda df: radius_vote(df, df, ["a"], [], 1.0), lambda df: k_nearest(df, df, ["a"], [], ["id"])])
+def test_neighbour_search_reads_blocks_from_storage(spark, search):
+    points = spark.createDataFrame([(i, i / 7, i % 2) for i in range(50)], "id int, a double, label int")
+    plan = search(points)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"CartesianProduct[^\n]*\n(.*Project.*\n)?.*Scan ExistingRDD.*\n(.*Project.*\n)?.*Scan ExistingRDD", plan), plan
