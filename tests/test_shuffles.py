@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.features import alignment_differences, match_features
 from touchline.operators.neighbors import k_nearest, radius_vote
-from touchline.sources import tables
+from touchline.sources import csv_files, tables
 
 
 @pytest.fixture
@@ -39,3 +39,10 @@ def test_neighbour_search_reads_blocks_from_storage(spark, search):
     points = spark.createDataFrame([(i, i / 7, i % 2) for i in range(50)], "id int, a double, label int")
     plan = search(points)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"CartesianProduct[^\n]*\n(.*Project.*\n)?.*Scan ExistingRDD.*\n(.*Project.*\n)?.*Scan ExistingRDD", plan), plan
+
+
+def test_season_files_are_numbered_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "2000-01_T1.csv").write_text('Div,HomeTeam,FTHG\nT1,"A, B",1\n\nT1,C,2,9\nT1,D,x\n')  # made up for the test
+    rows = csv_files.season_folder(spark, str(tmp_path))
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert [(r.row_no, r.HomeTeam, r.FTHG) for r in rows.collect()] == [(0, "A, B", 1), (1, "D", None)]
