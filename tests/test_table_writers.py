@@ -1,5 +1,6 @@
 """Batch writers: idempotent reruns and per-season upserts."""
 
+import os
 import tempfile
 
 import pytest
@@ -65,3 +66,14 @@ def test_a_stop_while_folders_are_replaced_loses_no_season(spark, monkeypatch):
     monkeypatch.setattr(season_store, "_move_in", move_in)
     write_seasons(rows.limit(0), path, rows.where("league_id = 59"))
     assert sorted(r.row_no for r in _read(spark, path, rows).collect()) == [*range(20, 59), *range(100, 120)]
+
+
+def test_first_seasons_are_written_in_place_and_copies_once(spark):
+    path = tempfile.mkdtemp(prefix="touchline-write-") + "/t"
+    rows = spark.range(60).selectExpr("id as league_id", "'2001' as season", "cast(id as int) as row_no")
+    write_seasons(rows.unionByName(rows), path, rows.where("league_id < 50"), repeated=120)
+    assert "_replacement" not in os.listdir(path)
+    assert sorted(r.row_no for r in _read(spark, path, rows).collect()) == [*range(50)]
+    later = rows.where("league_id >= 40").selectExpr("league_id", "season", "row_no + 100 as row_no")
+    write_seasons(later.unionByName(later), path, later, repeated=40)
+    assert sorted(r.row_no for r in _read(spark, path, rows).collect()) == [*range(40), *range(140, 160)]

@@ -31,7 +31,7 @@ from touchline.operators import fixtures as fx
 from touchline.operators.fixtures import FIXTURE_INPUTS
 from touchline.session import stored
 from touchline.sources.season_store import finish_replacement, read_or_empty, write_seasons
-from touchline.sources.tables import CURRENT_COLUMNS, dealt_by_season, latest_feed_files
+from touchline.sources.tables import CURRENT_COLUMNS, latest_feed_files
 
 PARTITION = ["league_id", "season"]
 #: Both copies of the table of waiting records.
@@ -86,28 +86,27 @@ class CurationStream:
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch; safe to run again for the same batch."""
         files = self.season_files()
-        catalog = files.select("file_id", "league_id", season_label("file_name").alias("season"),
-                               "delivered_at", "kind")
-        latest = latest_feed_files(files).withColumnRenamed("file_id", "latest_file_id")
+        latest = latest_feed_files(files)
         waiting = self._waiting()
         arrived = batch.select(*waiting.columns).unionByName(waiting)
-        arrived = stored(arrived, "arrived")
-        incoming = (arrived.join(catalog.where(F.col("kind") == "feed").drop("kind"), "file_id")
-                    .select(*CURRENT_COLUMNS))
-        affected = stored(incoming.select(*PARTITION).distinct(), "affected-seasons")
+        feed = files.where(F.col("kind") == "feed").select("file_id", "league_id", season_label("file_name").alias("season"))
+        counts = stored(arrived.groupBy("file_id").count(), "arrived-files")
+        affected = stored(counts.join(feed, "file_id").select(*PARTITION).distinct(), "affected-seasons")
         finish_replacement(self.spark, self._path("current"))
-        existing = read_or_empty(self.spark, self._path("current"), incoming.schema)
-        merged = (existing.join(affected, PARTITION, "left_semi").unionByName(incoming)
-                  .join(latest, PARTITION, "inner")
-                  .where(F.col("file_id") == F.col("latest_file_id"))
-                  .select(*CURRENT_COLUMNS))
-        merged = stored(dealt_by_season(merged, existing.count() + arrived.count()).distinct(), "merged-seasons")
+        existing = read_or_empty(self.spark, self._path("current"), self.current_schema()).join(affected, PARTITION, "left_semi")
+        # Rows of superseded deliveries go before anything is shuffled.
+        merged = (existing.join(latest, [*PARTITION, "file_id"], "left_semi").select(*CURRENT_COLUMNS)
+                  .unionByName(arrived.join(latest, "file_id").select(*CURRENT_COLUMNS)))
+        size = existing.count() + (counts.agg(F.sum("count")).first()[0] or 0)
+        write_seasons(merged, self._path("current"), affected, repeated=size)
+        # The reports read back only the columns they need. If one fails, the batch is merged again, with the same result.
+        current = read_or_empty(self.spark, self._path("current"), merged.schema).join(affected, PARTITION, "left_semi")
         for name, build in self.derived:
-            write_seasons(build(merged), self._path(name), affected)
-        write_seasons(merged, self._path("current"), affected)
+            write_seasons(build(current), self._path(name), affected)
         # Last, so that a batch that fails before finds its waiting records again.
         # One copy after the other, so that a stop at any point leaves a whole one.
-        left = arrived.join(catalog.select("file_id"), "file_id", "left_anti").select(*waiting.columns).distinct()
+        unlisted = counts.join(files, "file_id", "left_anti")
+        left = stored(arrived.join(unlisted, "file_id", "left_semi").select(*waiting.columns).distinct(), "left-waiting")
         for name in WAITING:
             left.write.mode("overwrite").parquet(self._path(name))
 
