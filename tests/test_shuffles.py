@@ -46,3 +46,9 @@ def test_season_files_are_numbered_without_a_shuffle(spark, tmp_path):
     rows = csv_files.season_folder(spark, str(tmp_path))
     assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
     assert [(r.row_no, r.HomeTeam, r.FTHG) for r in rows.collect()] == [(0, "A, B", 1), (1, "D", None)]
+
+
+def test_headers_of_season_files_are_searched_once_a_file(spark, tmp_path):
+    (tmp_path / "2000-01_T1.csv").write_text("Div,HomeTeam\nT1,A\nT1,B\n")  # made up for the test
+    plan = csv_files.season_folder(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_position" not in plan[:plan.index("Generate")]
