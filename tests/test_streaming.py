@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from compare import spark_rows
-from touchline.plans.streams import curation_stream, team_totals_from_partials
+from touchline.plans.streams import curation_stream, stream_team_totals, team_totals_from_partials
 from touchline.operators import fixtures as fx
 from touchline.sources.season_store import read_or_empty
 from touchline.sources.tables import load_current_matches, read_table
@@ -91,6 +91,15 @@ def test_directory_table_streams_like_the_batch_job(spark, data_root):
     assert spark_rows(stream.read("current").select(*want.columns)) == spark_rows(want)
 
 
+@pytest.mark.parametrize("job", [stream_team_totals])
+def test_a_stream_stores_only_what_its_report_reads(spark, data_root, job):
+    found = job(spark, str(data_root / "sf0.001"))
+    store = next(f for f in found.inputFiles() if "/current/" in f).split("/current/")[0]
+    kept = set(spark.read.parquet(f"{store}/current").columns)
+    assert "FTR" in kept and not kept & {"Referee", "HTHG", "HF", "ingested_at"}
+    assert not found.isEmpty()
+
+
 @pytest.mark.parametrize("lost", ["waiting", "waiting_next"])
 def test_records_wait_until_their_file_is_catalogued(spark, data_root, lost):
     base = data_root / "sf0.001"

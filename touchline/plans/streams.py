@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.session import scratch_path
-from touchline.sources.tables import read_table
+from touchline.sources.tables import CURRENT_KEY, FIXTURE_COLUMNS, RESULT_COLUMNS, read_table
 from touchline.streaming.curation import (CurationStream, set_aside_records, standings_partials,
                                           team_total_partials)
 
@@ -29,9 +29,17 @@ REPORTS = {"standings": standings_partials, "team_totals": team_total_partials,
 def curation_stream(spark: SparkSession, base_dir: str, store: str | None = None,
                     checkpoint: str | None = None, source_dir: str | None = None,
                     files_per_batch: int | None = None,
-                    reports: tuple[str, ...] = tuple(REPORTS)) -> CurationStream:
+                    reports: tuple[str, ...] = tuple(REPORTS),
+                    columns: list[str] | None = None) -> CurationStream:
     """A stream over ``source_dir`` (default: the feed folder's match_results)
-    that keeps the given ``reports`` besides the current matches."""
+    that keeps the given ``reports`` besides the current matches.
+
+    ``columns`` narrows the current matches to their keys plus those match columns,
+    so a stream that is run for a report stores only what the report reads.
+    """
+    records = read_table(spark, base_dir, "match_results")
+    if columns is not None:
+        records = records.select(*[c for c in records.columns if c in CURRENT_KEY or c in columns])
     root = scratch_path(spark, "stream") if store is None or checkpoint is None else None
     return CurationStream(
         spark=spark,
@@ -39,14 +47,14 @@ def curation_stream(spark: SparkSession, base_dir: str, store: str | None = None
         season_files=lambda: read_table(spark, base_dir, "season_files"),
         store=store or f"{root}/tables",
         checkpoint=checkpoint or f"{root}/progress",
-        record_schema=read_table(spark, base_dir, "match_results").schema,
+        record_schema=records.schema,
         derived=[(name, REPORTS[name]) for name in reports],
         files_per_batch=files_per_batch,
     )
 
 
-def _run(spark: SparkSession, base_dir: str, *reports: str) -> CurationStream:
-    stream = curation_stream(spark, base_dir, reports=reports)
+def _run(spark: SparkSession, base_dir: str, *reports: str, columns: list[str] | None = None) -> CurationStream:
+    stream = curation_stream(spark, base_dir, reports=reports, columns=columns)
     stream.run_to_end()
     return stream
 
@@ -60,7 +68,7 @@ def stream_current_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_league_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live standings after the stream has been read."""
-    stream = _run(spark, base_dir, "standings")
+    stream = _run(spark, base_dir, "standings", columns=RESULT_COLUMNS)
     return stream.read("standings").select(
         "league_id", "season", "team", "played", "points", "goal_diff", "position")
 
@@ -74,7 +82,7 @@ def team_totals_from_partials(partials: DataFrame) -> DataFrame:
 
 def stream_team_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """All-time team totals maintained by the stream; bad codes are quarantined."""
-    stream = _run(spark, base_dir, "team_totals", "quarantine")
+    stream = _run(spark, base_dir, "team_totals", "quarantine", columns=FIXTURE_COLUMNS)
     return team_totals_from_partials(stream.read("team_totals"))
 
 

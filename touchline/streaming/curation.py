@@ -69,6 +69,9 @@ class CurationStream:
     ``store`` is the folder of the curated tables (``current`` plus one
     sub-folder per derived table); ``checkpoint`` holds the stream's progress.
     Both must sit on storage every executor and the driver share.
+
+    Only the columns of ``record_schema`` are read and stored, so it may leave out
+    match columns that no derived table needs. It stays the same for a given store.
     """
 
     spark: SparkSession
@@ -83,6 +86,10 @@ class CurationStream:
     def _path(self, name: str) -> str:
         return f"{self.store.rstrip('/')}/{name}"
 
+    def _columns(self) -> list[str]:
+        """Columns of the curated table."""
+        return [c for c in CURRENT_COLUMNS if c in PARTITION or c in self.record_schema.names]
+
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch; safe to run again for the same batch."""
         files = self.season_files()
@@ -95,8 +102,8 @@ class CurationStream:
         finish_replacement(self.spark, self._path("current"))
         existing = read_or_empty(self.spark, self._path("current"), self.current_schema()).join(affected, PARTITION, "left_semi")
         # Rows of superseded deliveries go before anything is shuffled.
-        merged = (existing.join(latest, [*PARTITION, "file_id"], "left_semi").select(*CURRENT_COLUMNS)
-                  .unionByName(arrived.join(latest, "file_id").select(*CURRENT_COLUMNS)))
+        merged = (existing.join(latest, [*PARTITION, "file_id"], "left_semi").select(*self._columns())
+                  .unionByName(arrived.join(latest, "file_id").select(*self._columns())))
         size = existing.count() + (counts.agg(F.sum("count")).first()[0] or 0)
         write_seasons(merged, self._path("current"), affected, repeated=size)
         # The reports read back only the columns they need. If one fails, the batch is merged again, with the same result.
@@ -127,7 +134,7 @@ class CurationStream:
         files = self.season_files()
         catalog = files.select("file_id", "league_id", season_label("file_name").alias("season"))
         empty = self.spark.createDataFrame([], self.record_schema)
-        return empty.join(catalog, "file_id").select(*CURRENT_COLUMNS).schema
+        return empty.join(catalog, "file_id").select(*self._columns()).schema
 
     def start(self, available_now: bool = True) -> StreamingQuery:
         reader = self.spark.readStream.schema(self.record_schema)
