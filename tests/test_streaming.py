@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from compare import spark_rows
-from touchline.plans.streams import curation_stream, stream_team_totals, team_totals_from_partials
+from fixtures import GOLDEN_MATCHES, matches_df
+from touchline.plans.streams import (curation_stream, stream_quarantine, stream_team_totals,
+                                     team_totals_from_partials)
 from touchline.operators import fixtures as fx
 from touchline.sources.season_store import read_or_empty
 from touchline.sources.tables import load_current_matches, read_table
@@ -91,13 +93,21 @@ def test_directory_table_streams_like_the_batch_job(spark, data_root):
     assert spark_rows(stream.read("current").select(*want.columns)) == spark_rows(want)
 
 
-@pytest.mark.parametrize("job", [stream_team_totals])
-def test_a_stream_stores_only_what_its_report_reads(spark, data_root, job):
-    found = job(spark, str(data_root / "sf0.001"))
+@pytest.mark.parametrize("job, want", [
+    (stream_team_totals, [("A", 6), ("B", 6), ("C", 6), ("D", 6)]),
+    (stream_quarantine, [(12, "bad_result")])])
+def test_a_stream_stores_only_what_its_report_reads(spark, tmp_path, job, want):
+    # The match with the unknown result code is made up for the test.
+    matches_df(spark, [*GOLDEN_MATCHES, ("A", "C", 1, 1, "X")]).drop("league_id", "season").write.parquet(f"{tmp_path}/match_results.parquet")
+    spark.createDataFrame([(10, 1, "2000-01_T1.csv", "feed", "2001-01-01")],
+                          "file_id long, league_id long, file_name string, kind string, delivered_at string"
+                          ).write.parquet(f"{tmp_path}/season_files.parquet")
+    found = job(spark, str(tmp_path))
     store = next(f for f in found.inputFiles() if "/current/" in f).split("/current/")[0]
     kept = set(spark.read.parquet(f"{store}/current").columns)
     assert "FTR" in kept and not kept & {"Referee", "HTHG", "HF", "ingested_at"}
-    assert not found.isEmpty()
+    columns = ("team", "games") if job is stream_team_totals else ("row_no", "reason")
+    assert sorted(tuple(r) for r in found.select(*columns).collect()) == want
 
 
 @pytest.mark.parametrize("lost", ["waiting", "waiting_next"])

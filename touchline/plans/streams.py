@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators.fixtures import FIXTURE_INPUTS
 from touchline.session import scratch_path
 from touchline.sources.tables import CURRENT_KEY, FIXTURE_COLUMNS, RESULT_COLUMNS, read_table
 from touchline.streaming.curation import (CurationStream, set_aside_records, standings_partials,
@@ -88,4 +89,4 @@ def stream_team_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """The records that the streaming totals set aside, with the reasons, after the stream has been read."""
-    return _run(spark, base_dir, "quarantine").read("quarantine")
+    return _run(spark, base_dir, "quarantine", columns=[*RESULT_COLUMNS, *FIXTURE_INPUTS]).read("quarantine")
